@@ -147,6 +147,23 @@ def market_rows(
     )
 
 
+# Normalised text columns a valuation reads, computed in one pass.
+TEXT_COLUMNS = {
+    "_lt": ("location", "title"),
+    "_tl": ("title", "location"),
+    "_age": ("age_text",),
+    "_el": ("elevator",),
+    "_ex": ("exterior",),
+    "_vw": ("view",),
+}
+
+
+def with_text_columns(clean: DataFrame) -> DataFrame:
+    """Add every normalised text column of :data:`TEXT_COLUMNS` in one projection,
+    so a single Arrow pass computes them all."""
+    return clean.select("*", *[normalize(*[F.col(c) for c in cols]).alias(name) for name, cols in TEXT_COLUMNS.items()])
+
+
 def market_filter(clean: DataFrame, localities: Sequence[str] = config.DEFAULT_LOCALITIES) -> DataFrame:
     """Clean listings fit to be comparables, with their locality.
 

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from tasador import config, schemas
 from tasador.functions.quantiles import exact_quantiles
-from tasador.functions.text import normalize
 from tasador.operators import enrich
+from tasador.sources.tables import ensure_checkpoint_dir
 
 MARKET_KEYS = ("run_date", "locality")
 # Log-area bins per band width: more bins spread a hot market wider at the
@@ -275,11 +275,10 @@ def rank_column() -> Column:
 
 
 def with_text_features(df: DataFrame) -> DataFrame:
-    """Add keyword score and signals, bedroom and age fit, amenity flags."""
-    tl = normalize(F.col("title"), F.col("location"))
-    df = df.withColumn("_tl", tl).withColumn("_age", normalize(F.col("age_text")))
-    df = df.withColumn("_el", normalize(F.col("elevator"))).withColumn("_ex", normalize(F.col("exterior")))
-    df = df.withColumn("_vw", normalize(F.col("view")))
+    """Add keyword score and signals, bedroom and age fit, amenity flags.
+
+    Reads the normalised columns of :func:`enrich.with_text_columns`.
+    """
     score, signals = enrich.keyword_columns(F.col("_tl"))
     return (
         df.withColumn("keyword_score", score)
@@ -289,10 +288,28 @@ def with_text_features(df: DataFrame) -> DataFrame:
         .withColumn("has_elevator", enrich.tristate(F.col("_el")))
         .withColumn("is_exterior", enrich.tristate(F.col("_ex")))
         .withColumn("has_view", enrich.tristate(F.col("_vw")))
-        .drop("_tl", "_age", "_el", "_ex", "_vw")
     )
 
 
+def prepare_market(clean: DataFrame, localities: Sequence[str] = config.DEFAULT_LOCALITIES) -> DataFrame:
+    """The market of a valuation run, computed once and checkpointed.
+
+    Text is normalised in one pass, rows unfit as comparables are dropped, and
+    the result is written to the session's reliable checkpoint folder: the
+    comparables pool, the subject keys and the admin medians all read it,
+    so none of them re-runs cleaning or normalisation, and a lost executor
+    recovers from the checkpoint instead of from the raw exports.
+    """
+    enrich.require_columns(clean)
+    ensure_checkpoint_dir(clean.sparkSession)
+    texts = enrich.with_text_columns(clean)
+    with_loc = texts.withColumn("locality", enrich.locality_of(F.col("_lt"), enrich.normalized_terms(localities)))
+    return enrich.market_rows(with_loc).checkpoint(eager=True)
+
+
+TEXT_HELPERS = tuple(enrich.TEXT_COLUMNS)
+
+
 def scored_market(
     clean: DataFrame,
     localities: Sequence[str] = config.DEFAULT_LOCALITIES,
@@ -305,15 +322,14 @@ def scored_market(
     example to the budget and corridor); the comparables pool and the admin
     medians always use the whole market.
     """
-    enrich.require_columns(clean)
-    market = enrich.market_filter(clean, localities)
+    market = prepare_market(clean, localities)
     subjects = market.where(subjects_filter) if subjects_filter is not None else None
     valued = with_comparables(market, subjects)
     valued = valuation_columns(valued)
     valued = with_text_features(valued)
     valued = with_admin_vs_peers(market, valued)
     valued = score_columns(valued, targets)
-    return valued.withColumn("confidence", confidence_column(F.col("comp_count")))
+    return valued.withColumn("confidence", confidence_column(F.col("comp_count"))).drop(*TEXT_HELPERS)
 
 
 def flip_opportunities(
@@ -342,7 +358,7 @@ def weighted_score(clean: DataFrame) -> DataFrame:
 
 def confidence_tier(clean: DataFrame) -> DataFrame:
     """Comparable count and confidence tier of every market row."""
-    market = enrich.market_filter(clean)
+    market = prepare_market(clean)
     return with_comparables(market.select("run_date", "link", "locality", "area_m2", "price_m2")).select(
         "run_date", "link", "comp_count", confidence_column(F.col("comp_count")).alias("confidence")
     )
@@ -350,7 +366,7 @@ def confidence_tier(clean: DataFrame) -> DataFrame:
 
 def valuation_metrics(clean: DataFrame) -> DataFrame:
     """Discount, ARV, gross margin and margin ratio of every market row."""
-    market = enrich.market_filter(clean).select("run_date", "link", "locality", "area_m2", "price_m2", "price")
+    market = prepare_market(clean).select("run_date", "link", "locality", "area_m2", "price_m2", "price")
     return valuation_columns(with_comparables(market)).select(
         "run_date", "link", "discount", "arv", "gross_margin", "margin_ratio"
     )

@@ -7,10 +7,17 @@ result as a DataFrame. Jobs that also write tables write them under
 """
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tasador.operators import clean, enrich, valuation
-from tasador.sources.tables import read_table
+from tasador import schemas
+from tasador.operators import clean, commands, digest, enrich, extract, valuation
+from tasador.plans import collect, daily, digest_run, flip
+from tasador.sources import files, state
+from tasador.sources.tables import job_path, read_table
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +88,11 @@ def market_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 # Valuation ------------------------------------------------------------------
 
 def comparables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valuation.comparables(enrich.market_filter(clean_listings_of(spark, data_dir)))
+    return valuation.comparables(valuation.prepare_market(clean_listings_of(spark, data_dir)))
 
 
 def comparables_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valuation.comparables_approx(enrich.market_filter(clean_listings_of(spark, data_dir)))
+    return valuation.comparables_approx(valuation.prepare_market(clean_listings_of(spark, data_dir)))
 
 
 def valuation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +100,7 @@ def valuation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admin_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valuation.admin_vs_peers(enrich.market_filter(clean_listings_of(spark, data_dir)))
+    return valuation.admin_vs_peers(valuation.prepare_market(clean_listings_of(spark, data_dir)))
 
 
 def confidence_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +122,226 @@ def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def flip_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship job: ranked resale candidates of every run_date."""
     return valuation.flip_opportunities(clean_listings_of(spark, data_dir))
+
+
+# Digest and report -------------------------------------------------------------
+
+def _sent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sent_links")
+
+
+def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return commands.subscriber_state(commands.decode_commands(read_table(spark, data_dir, "chat_updates")))
+
+
+def unsent_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return digest.unsent_listings(clean_listings_of(spark, data_dir), _sent(spark, data_dir))
+
+
+def rank_by_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    ranked = digest.rank_by_unit_price(digest.unsent_listings(clean_listings_of(spark, data_dir), _sent(spark, data_dir)))
+    return ranked.select("batch_id", "link", F.col("rank").cast("int"), "price_m2")
+
+
+def digest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return digest.digest_stats(clean_listings_of(spark, data_dir), _sent(spark, data_dir))
+
+
+def digest_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return digest.digest_stats_approx(clean_listings_of(spark, data_dir), _sent(spark, data_dir))
+
+
+def digest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    ranked = digest.rank_by_unit_price(digest.unsent_listings(clean_listings_of(spark, data_dir), _sent(spark, data_dir)))
+    return digest.digest_cards(ranked).select("batch_id", "link", F.col("rank").cast("int"), "card")
+
+
+def pack_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, messages = digest_run.digest_tables(clean_listings_of(spark, data_dir), _sent(spark, data_dir))
+    return messages.select("batch_id", F.col("msg_no").cast("int"), "text", "cards")
+
+
+def resolve_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return digest.resolve_recipients(_subscribers(spark, data_dir))
+
+
+def outbox_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    stats, _, messages = digest_run.digest_tables(clean_listings_of(spark, data_dir), _sent(spark, data_dir))
+    return digest.outbox_fanout(digest.resolve_recipients(_subscribers(spark, data_dir)), messages, stats)
+
+
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return digest.delivery_summary(read_table(spark, data_dir, "delivery_log"))
+
+
+def criteria_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return digest.criteria_audit(flip_opportunities(spark, data_dir))
+
+
+def top_k_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean_rows = clean_listings_of(spark, data_dir)
+    return digest.top_k_report(valuation.flip_opportunities(clean_rows), clean_rows)
+
+
+# History and state ------------------------------------------------------------
+
+def scan_json_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.scan_json_state(read_table(spark, data_dir, "state_docs"))
+
+
+def state_snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.state_snapshot_restore(read_table(spark, data_dir, "state_docs"))
+
+
+def history_merge_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return digest_run.history_merge_sorted(
+        read_table(spark, data_dir, "delivery_log"), _sent(spark, data_dir), read_table(spark, data_dir, "state_docs")
+    )
+
+
+def pending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_path(spark, "pending")
+    clean_rows = clean_listings_of(spark, data_dir)
+    candidates = flip.flip_analysis_run(spark, clean_rows, root)
+    return flip.pending_alerts(spark, candidates, _sent(spark, data_dir), clean_rows, root)
+
+
+def history_append_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_path(spark, "alerts")
+    clean_rows = clean_listings_of(spark, data_dir)
+    candidates = flip.flip_analysis_run(spark, clean_rows, root)
+    pending = flip.pending_alerts(spark, candidates, _sent(spark, data_dir), clean_rows, root)
+    return flip.confirm_alerts(spark, read_table(spark, data_dir, "state_docs"), pending, root)
+
+
+def alert_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flip.alert_history_replay(flip_opportunities(spark, data_dir), read_table(spark, data_dir, "state_docs"))
+
+
+def digest_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return digest_run.digest_history_replay(clean_listings_of(spark, data_dir), read_table(spark, data_dir, "delivery_log"))
+
+
+# Bot commands ------------------------------------------------------------------
+
+def decode_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return commands.decode_commands(read_table(spark, data_dir, "chat_updates"))
+
+
+def subscriber_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _subscribers(spark, data_dir)
+
+
+def command_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return commands.command_replies(commands.decode_commands(read_table(spark, data_dir, "chat_updates")))
+
+
+# Extraction and collection ------------------------------------------------------
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collect.portal_pages(read_table(spark, data_dir, "crawl_pages"), read_table(spark, data_dir, "search_urls"))
+
+
+def page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.page_frontier(read_table(spark, data_dir, "search_urls"))
+
+
+def extract_card_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_card_links(read_table(spark, data_dir, "crawl_pages"))
+
+
+def first_seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.first_seen_links(read_table(spark, data_dir, "crawl_pages"))
+
+
+def extract_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_detail_fields(read_table(spark, data_dir, "crawl_pages"))
+
+
+def pivot_detail_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.pivot_detail_attributes(read_table(spark, data_dir, "crawl_pages"))
+
+
+def amenity_text_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.portal_a_rows(read_table(spark, data_dir, "crawl_pages"))
+
+
+def explode_embedded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.explode_embedded_records(read_table(spark, data_dir, "crawl_pages"))
+
+
+def embedded_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = read_table(spark, data_dir, "crawl_pages")
+    return extract.embedded_listings(extract.explode_embedded_records(pages), pages)
+
+
+def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collect.raw_rows(read_table(spark, data_dir, "crawl_pages"), read_table(spark, data_dir, "search_urls"))
+
+
+def collect_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collect.collect_clean_listings(
+        spark, read_table(spark, data_dir, "crawl_pages"), read_table(spark, data_dir, "search_urls"), job_path(spark, "collect")
+    )
+
+
+def merge_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = job_path(spark, "listing_table", uuid.uuid4().hex)
+    return collect.merge_clean_listings(spark, clean_listings_of(spark, data_dir), table)
+
+
+# Runs that publish ----------------------------------------------------------------
+
+def flip_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flip.flip_analysis_run(spark, clean_listings_of(spark, data_dir), job_path(spark, "flip"))
+
+
+def daily_digest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return digest_run.daily_digest_run(
+        spark, clean_listings_of(spark, data_dir), _sent(spark, data_dir), _subscribers(spark, data_dir), job_path(spark, "digest")
+    )
+
+
+def digest_commit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return digest_run.digest_commit_run(
+        spark,
+        read_table(spark, data_dir, "delivery_log"),
+        _sent(spark, data_dir),
+        read_table(spark, data_dir, "state_docs"),
+        job_path(spark, "digest_commit"),
+    )
+
+
+def scheduled_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.scheduled_daily_run(
+        spark,
+        read_table(spark, data_dir, "crawl_pages"),
+        read_table(spark, data_dir, "search_urls"),
+        _sent(spark, data_dir),
+        read_table(spark, data_dir, "chat_updates"),
+        job_path(spark, "daily"),
+    )
+
+
+def sink_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = job_path(spark, "clean_listings_csv")
+    clean_rows = clean_listings_of(spark, data_dir)
+    files.write_listings_csv(clean_rows, path)
+    schema = StructType([f for f in schemas.CLEAN_LISTINGS.fields if f.name != "run_date"] + [schemas.CLEAN_LISTINGS["run_date"]])
+    return files.read_listings_csv(spark, path, schema).select(*schemas.CLEAN_COLUMNS)
+
+
+def sink_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_path(spark, "records")
+    stored = flip.flip_analysis_run(spark, clean_listings_of(spark, data_dir), root)
+    return files.read_records_json(spark, f"{root}/candidates_json", schemas.CANDIDATES).select(*schemas.CANDIDATE_COLUMNS).join(
+        stored.select("run_date").distinct(), "run_date", "left_semi"
+    )
+
+
+def sink_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_path(spark, "reports")
+    clean_rows = clean_listings_of(spark, data_dir)
+    flip.flip_analysis_run(spark, clean_rows, root)
+    back = files.read_report_text(spark, f"{root}/report").join(clean_rows.select("run_date").distinct(), "run_date", "left_semi")
+    return back.select("run_date", (F.col("report") == "").alias("is_empty"), "report")

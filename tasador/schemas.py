@@ -152,3 +152,40 @@ TABLES = {
 }
 
 STRING_ARRAY = ArrayType(StringType())
+
+PENDING_ALERTS = StructType([
+    StructField("link", StringType()),
+    StructField("pending_no", IntegerType()),
+    StructField("rank", IntegerType()),
+    StructField("score", IntegerType()),
+    StructField("discount", DoubleType()),
+    StructField("gross_margin", LongType()),
+    StructField("price", LongType()),
+    StructField("run_date", DateType()),
+])
+
+DIGEST_MESSAGES = StructType([
+    StructField("msg_no", IntegerType()),
+    StructField("text", StringType()),
+    StructField("cards", IntegerType()),
+    StructField("batch_id", StringType()),
+])
+
+OUTBOX = StructType([
+    StructField("chat_id", StringType()),
+    StructField("msg_no", IntegerType()),
+    StructField("text", StringType()),
+    StructField("batch_id", StringType()),
+])
+
+HISTORY_ENTRIES = StructType([
+    StructField("position", IntegerType()),
+    StructField("link", StringType()),
+])
+
+# Raw rows extracted from stored pages, as written per run date.
+RAW_EXTRACTED = StructType(
+    [StructField("source", StringType()), StructField("crawl_id", LongType())]
+    + [StructField(name, StringType()) for name in RAW_FIELDS]
+    + [StructField("ingest_order", LongType()), StructField("run_date", DateType())]
+)
