@@ -91,21 +91,20 @@ def unit_price_columns(raw: DataFrame) -> DataFrame:
 
 
 def typed_listing(raw: DataFrame, order: str = "ingest_seq") -> DataFrame:
-    """Type the fields of raw rows (already one per run_date and link).
+    """Type the fields of raw rows.
 
     Missing optional columns read as NULL; NULL text of the descriptive
-    fields becomes ``""`` while the title stays as it is.
+    fields becomes ``""`` while the title stays as it is. Area and price are
+    parsed once; the unit price is derived from the parsed columns.
     """
-    price = parse.money(_raw(raw, "price"))
-    area_m2 = parse.area(_raw(raw, "area"))
     cols = {
         "run_date": F.col("run_date"),
         "link": F.col("link"),
         "title": _raw(raw, "title"),
-        "price": price,
+        "price": parse.money(_raw(raw, "price")),
         "bedrooms": parse.count(_raw(raw, "bedrooms")),
         "bathrooms": parse.count(_raw(raw, "bathrooms")),
-        "area_m2": area_m2,
+        "area_m2": parse.area(_raw(raw, "area")),
         "stratum": parse.count(_raw(raw, "stratum")),
         "admin_fee": parse.money(_raw(raw, "admin_fee")),
         "parking": parse.count(_raw(raw, "parking")),
@@ -115,18 +114,21 @@ def typed_listing(raw: DataFrame, order: str = "ingest_seq") -> DataFrame:
         "exterior": F.coalesce(_raw(raw, "exterior"), F.lit("")),
         "view": F.coalesce(_raw(raw, "view"), F.lit("")),
         "floor": parse.count(_raw(raw, "floor")),
-        "price_m2": parse.unit_price(price, area_m2),
         "source": _raw(raw, "source"),
         "ingest_seq": F.col(order).cast("bigint"),
     }
-    return raw.select(*[cols[name].alias(name) for name in schemas.CLEAN_COLUMNS])
+    typed = raw.select(*[expr.alias(name) for name, expr in cols.items()])
+    priced = typed.withColumn("price_m2", parse.unit_price(F.col("price"), F.col("area_m2")))
+    return priced.select(*schemas.CLEAN_COLUMNS)
 
 
 def clean_listings(raw: DataFrame, order: str = "ingest_seq") -> DataFrame:
     """Raw export rows to clean listings: one typed row per (run_date, link).
 
-    Fields are typed before the first row per key is picked. The typed
-    values then travel inside the aggregate, so later filters on them read
-    stored values instead of re-running the parsing expressions.
+    The first-loaded raw row of each (run_date, link) is picked on the raw
+    text (partial aggregation collapses repeated links before the shuffle);
+    the surviving rows are typed after the shuffle, spread over all tasks.
     """
-    return dedup_first(typed_listing(raw, order), ("run_date", "link"), "ingest_seq")
+    needed = [c for c in (*RAW_COLUMNS, order) if c in raw.columns]
+    first = dedup_first(raw.select(*dict.fromkeys(needed)), ("run_date", "link"), order)
+    return typed_listing(first, order)

@@ -294,8 +294,10 @@ def with_text_features(df: DataFrame) -> DataFrame:
 def prepare_market(clean: DataFrame, localities: Sequence[str] = config.DEFAULT_LOCALITIES) -> DataFrame:
     """The market of a valuation run, computed once and checkpointed.
 
-    Text is normalised in one pass, rows unfit as comparables are dropped, and
-    the result is written to the session's reliable checkpoint folder: the
+    Text is normalised in one pass and the listings with their locality are
+    written to the session's reliable checkpoint folder before rows unfit as
+    comparables are filtered out (so the filter reads stored values instead
+    of re-running the parsers): the
     comparables pool, the subject keys and the admin medians all read it,
     so none of them re-runs cleaning or normalisation, and a lost executor
     recovers from the checkpoint instead of from the raw exports.
@@ -304,7 +306,7 @@ def prepare_market(clean: DataFrame, localities: Sequence[str] = config.DEFAULT_
     ensure_checkpoint_dir(clean.sparkSession)
     texts = enrich.with_text_columns(clean)
     with_loc = texts.withColumn("locality", enrich.locality_of(F.col("_lt"), enrich.normalized_terms(localities)))
-    return enrich.market_rows(with_loc).checkpoint(eager=True)
+    return enrich.market_rows(with_loc.checkpoint(eager=True))
 
 
 TEXT_HELPERS = tuple(enrich.TEXT_COLUMNS)

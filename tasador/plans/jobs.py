@@ -17,7 +17,7 @@ from tasador import schemas
 from tasador.operators import clean, commands, digest, enrich, extract, valuation
 from tasador.plans import collect, daily, digest_run, flip
 from tasador.sources import files, state
-from tasador.sources.tables import job_path, read_table
+from tasador.sources.tables import ensure_checkpoint_dir, job_path, read_table
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,14 @@ def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_listings_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean listings of the stored raw exports."""
-    return clean.clean_listings(raw_listings(spark, data_dir))
+    """Clean listings of the stored raw exports, checkpointed.
+
+    Jobs read the clean table several times (history checks, counts,
+    quantiles, the market); the reliable checkpoint computes it once and
+    keeps later filters from re-running the field parsers.
+    """
+    ensure_checkpoint_dir(spark)
+    return clean.clean_listings(raw_listings(spark, data_dir)).checkpoint(eager=True)
 
 
 # Cleaning -------------------------------------------------------------------
@@ -52,7 +58,7 @@ def unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_listings_of(spark, data_dir)
+    return clean.clean_listings(raw_listings(spark, data_dir))
 
 
 # Enrichment -----------------------------------------------------------------
