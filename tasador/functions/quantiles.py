@@ -36,43 +36,6 @@ def value_bucket(value: Column) -> Column:
     )
 
 
-def values_at_ranks(
-    values: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    ranks: DataFrame,
-) -> DataFrame:
-    """Value of each requested 1-based rank within its group.
-
-    ``values`` holds ``keys`` and ``value`` (NULLs must be removed first);
-    ``ranks`` holds ``keys``, ``rank_name`` and ``rank``. Returns ``keys``,
-    ``rank_name`` and ``rank_value`` for every rank within 1..n.
-    """
-    keys = list(keys)
-    distinct = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    distinct = distinct.withColumn("_bucket", value_bucket(F.col(value)))
-    buckets = distinct.groupBy(*keys, "_bucket").agg(F.sum("_n").alias("_bn"))
-    order = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    buckets = buckets.withColumn("_bcum", F.sum("_bn").over(order))
-    located = (
-        ranks.join(buckets, keys)
-        .where((F.col("_bcum") - F.col("_bn") < F.col("rank")) & (F.col("rank") <= F.col("_bcum")))
-        .select(*keys, "rank_name", "_bucket", (F.col("rank") - (F.col("_bcum") - F.col("_bn"))).alias("_offset"))
-    )
-    wanted = located.select(*keys, "_bucket").distinct()
-    inside = distinct.join(wanted, [*keys, "_bucket"], "left_semi")
-    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    inside = inside.withColumn("_vcum", F.sum("_n").over(within))
-    picked = located.join(inside, [*keys, "_bucket"]).where(
-        (F.col("_vcum") - F.col("_n") < F.col("_offset")) & (F.col("_offset") <= F.col("_vcum"))
-    )
-    return picked.select(*keys, "rank_name", F.col(value).alias("rank_value"))
-
-
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -88,29 +51,51 @@ def exact_quantiles(
     no row at all are absent.
     """
     keys = list(keys)
+    groups = df.select(*keys).distinct()
     present = df.select(*keys, value).where(F.col(value).isNotNull())
-    counts = df.groupBy(*keys).agg(F.count(value).alias(count_name))
-    rank_rows = []
+    distinct = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_bucket", value_bucket(F.col(value))
+    )
+    buckets = distinct.groupBy(*keys, "_bucket").agg(F.sum("_n").alias("_bn"))
+    by_group = Window.partitionBy(*keys)
+    running = by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = buckets.withColumn("_bcum", F.sum("_bn").over(running)).withColumn("_total", F.sum("_bn").over(by_group))
+    # Wanted 1-based ranks: floor and ceil of each quantile's position.
+    wanted = []
     for name, q in probabilities.items():
-        pos = (F.col(count_name) - 1) * F.lit(float(q))
-        rank_rows.append(F.struct(F.lit(f"{name}_lo").alias("rank_name"), (F.floor(pos) + 1).alias("rank")))
-        rank_rows.append(F.struct(F.lit(f"{name}_hi").alias("rank_name"), (F.ceil(pos) + 1).alias("rank")))
-    ranks = counts.where(F.col(count_name) > 0).select(*keys, F.explode(F.array(*rank_rows)).alias("_r")).select(
-        *keys, "_r.rank_name", F.col("_r.rank").cast("bigint").alias("rank")
+        pos = (F.col("_total") - 1) * F.lit(float(q))
+        wanted.append(F.struct(F.lit(f"{name}_lo").alias("rank_name"), (F.floor(pos) + 1).cast("bigint").alias("rank")))
+        wanted.append(F.struct(F.lit(f"{name}_hi").alias("rank_name"), (F.ceil(pos) + 1).cast("bigint").alias("rank")))
+    located = (
+        buckets.select(*keys, "_bucket", "_bn", "_bcum", "_total", F.explode(F.array(*wanted)).alias("_w"))
+        .where((F.col("_bcum") - F.col("_bn") < F.col("_w.rank")) & (F.col("_w.rank") <= F.col("_bcum")))
+        .select(
+            *keys, "_bucket", "_total", F.col("_w.rank_name").alias("rank_name"),
+            (F.col("_w.rank") - (F.col("_bcum") - F.col("_bn"))).alias("_offset"),
+        )
+    )
+    inside = distinct.join(located.select(*keys, "_bucket").distinct(), [*keys, "_bucket"], "left_semi")
+    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = inside.withColumn("_vcum", F.sum("_n").over(within))
+    picked = located.join(inside, [*keys, "_bucket"]).where(
+        (F.col("_vcum") - F.col("_n") < F.col("_offset")) & (F.col("_offset") <= F.col("_vcum"))
+    )
+    names = [f"{n}_{s}" for n in probabilities for s in ("lo", "hi")]
+    wide = picked.groupBy(*keys).agg(
+        F.max("_total").alias(count_name),
+        *[F.max(F.when(F.col("rank_name") == n, F.col(value))).alias(n) for n in names],
     )
-    picked = values_at_ranks(present, keys, value, ranks)
-    wide = picked.groupBy(*keys).pivot(
-        "rank_name", [f"{n}_{s}" for n in probabilities for s in ("lo", "hi")]
-    ).agg(F.first("rank_value"))
-    out = counts.join(wide, keys, "left")
-    cols = [*(F.col(k) for k in keys), F.col(count_name)]
+    out = groups.join(wide, keys, "left")
+    n = F.coalesce(F.col(count_name), F.lit(0)).cast("bigint")
+    cols = [*(F.col(k) for k in keys), n.alias(count_name)]
     for name, q in probabilities.items():
         lo, hi = F.col(f"{name}_lo"), F.col(f"{name}_hi")
-        frac = (F.col(count_name) - 1) * F.lit(float(q)) - F.floor((F.col(count_name) - 1) * F.lit(float(q)))
+        pos = (n - 1) * F.lit(float(q))
+        frac = pos - F.floor(pos)
         if q == 0.5:
             result = (lo + hi) / 2
         else:
             diff = hi - lo
             result = F.when(frac >= 0.5, hi - diff * (1 - frac)).otherwise(lo + diff * frac)
-        cols.append(F.when(F.col(count_name) > 0, result).alias(name))
+        cols.append(F.when(n > 0, result).alias(name))
     return out.select(*cols)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tasador import config, schemas
 from tasador.functions.html import page_parts, spread
+from tasador.sources.tables import ensure_checkpoint_dir
 
 # Scheme and authority of a URL, e.g. ``https://host.example``.
 SITE_PATTERN = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)"
@@ -42,15 +43,24 @@ def page_frontier(search_urls: DataFrame, suffix: str = config.PAGE_SUFFIX) -> D
     return pages.select("search_id", F.col("page_no").cast("int"), full.alias("url"))
 
 
-def extract_card_links(crawl_pages: DataFrame) -> DataFrame:
-    """One row per listing-card anchor with an href, in document order."""
+def card_hrefs(crawl_pages: DataFrame) -> DataFrame:
+    """Card hrefs of every fetched result page (one parse per page)."""
     pages = spread(crawl_pages.where((F.col("page_kind") == "results") & F.col("html").isNotNull()))
-    parsed = pages.select("page_id", "crawl_id", "page_no", "url", page_parts(F.col("html")).alias("p"))
-    return parsed.select(
-        "page_id", "crawl_id", "page_no", "url", F.posexplode("p.card_hrefs").alias("pos", "href")
+    return pages.select("page_id", "crawl_id", "page_no", "url", page_parts(F.col("html"))["card_hrefs"].alias("hrefs"))
+
+
+def cards_of(hrefs: DataFrame) -> DataFrame:
+    """One row per card anchor of parsed result pages."""
+    return hrefs.select(
+        "page_id", "crawl_id", "page_no", "url", F.posexplode("hrefs").alias("pos", "href")
     ).select("page_id", "crawl_id", "page_no", F.col("pos").cast("int"), F.concat(site_of(F.col("url")), F.col("href")).alias("link"))
 
 
+def extract_card_links(crawl_pages: DataFrame) -> DataFrame:
+    """One row per listing-card anchor with an href, in document order."""
+    return cards_of(card_hrefs(crawl_pages))
+
+
 def first_seen_links(crawl_pages: DataFrame, cards: DataFrame | None = None) -> DataFrame:
     """Per crawl, each link's first appearance before the walk stops.
 
@@ -58,14 +68,21 @@ def first_seen_links(crawl_pages: DataFrame, cards: DataFrame | None = None) ->
     at the first fetched page with no link or with no link absent from all
     earlier pages; that page and later ones contribute nothing.
     """
-    cards = cards if cards is not None else extract_card_links(crawl_pages)
+    if cards is None:
+        # The parsed pages feed both the per-page link counts and the cards:
+        # checkpointed so each page is parsed once.
+        ensure_checkpoint_dir(crawl_pages.sparkSession)
+        hrefs = card_hrefs(crawl_pages).checkpoint(eager=True)
+        cards = cards_of(hrefs)
+        links_per_page = hrefs.select("page_id", F.size("hrefs").alias("_links"))
+    else:
+        links_per_page = cards.groupBy("page_id").agg(F.count(F.lit(1)).alias("_links"))
     fetched = crawl_pages.where((F.col("page_kind") == "results") & F.col("html").isNotNull()).select(
         "crawl_id", "page_id", "page_no"
     )
     walk_key = F.struct("page_no", "page_id")
     first = cards.groupBy("crawl_id", "link").agg(F.min(F.struct("page_no", "page_id", "pos")).alias("_f"))
     new_per_page = first.groupBy("crawl_id", F.col("_f.page_id").alias("page_id")).agg(F.count(F.lit(1)).alias("_new"))
-    links_per_page = cards.groupBy("page_id").agg(F.count(F.lit(1)).alias("_links"))
     pages = fetched.join(links_per_page, "page_id", "left").join(new_per_page, ["crawl_id", "page_id"], "left")
     stops = pages.where(F.coalesce(F.col("_links"), F.lit(0)).eqNullSafe(0) | F.coalesce(F.col("_new"), F.lit(0)).eqNullSafe(0))
     stop = stops.groupBy("crawl_id").agg(F.min(walk_key).alias("_stop"))

@@ -186,7 +186,8 @@ def criteria_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_report(spark: SparkSession, data_dir: str) -> DataFrame:
     clean_rows = clean_listings_of(spark, data_dir)
-    return digest.top_k_report(valuation.flip_opportunities(clean_rows), clean_rows)
+    candidates = valuation.flip_opportunities(clean_rows).checkpoint(eager=True)
+    return digest.top_k_report(candidates, clean_rows)
 
 
 # History and state ------------------------------------------------------------
