@@ -1,7 +1,12 @@
 """Match-ready text: NFKD, combining marks dropped, lowercased, spaces collapsed.
 
-Spark has no Unicode normalisation function, so the fold runs as an
-Arrow-batched pandas UDF: a small per-value helper, vectorised per batch.
+Spark has no Unicode normalisation function. Most listing text uses ASCII
+and Latin letters whose fold is one character, so a JVM-side path handles
+it: ``lower``, a character ``translate`` built from the Python rule itself
+(below), and a whitespace collapse. Text with any other character goes to an
+Arrow-batched pandas UDF that applies the full rule. Both give the same
+result for the characters the fast path accepts; the table is derived by
+applying the rule to each candidate character, never written by hand.
 """
 from __future__ import annotations
 
@@ -25,18 +30,99 @@ def normalize_value(value: object) -> str:
     return _SPACES.sub(" ", text.lower()).strip()
 
 
+def _fold_char(ch: str) -> str:
+    text = unicodedata.normalize("NFKD", ch)
+    return "".join(c for c in text if not unicodedata.combining(c)).lower()
+
+
+def _fast_table():
+    """(allowed characters, translate source, translate target) of the fast path.
+
+    A character is accepted when its lowercase form is one character and its
+    fold is at most one character; whitespace folds to a space. Candidates
+    are Latin-1, Latin Extended-A/B, combining marks and the ASCII controls
+    that count as whitespace.
+    """
+    allowed, mapping, dropped = [], {}, []
+    for code in [*range(0x1C, 0x20), 0x85, *range(0xA0, 0x250), *range(0x300, 0x370)]:
+        ch = chr(code)
+        low = ch.lower()
+        if len(low) != 1:
+            continue
+        if ch.isspace():
+            allowed.append(ch)
+            mapping[low] = " "
+            continue
+        folded = _fold_char(ch)
+        if _fold_char(low) != folded or len(folded) > 1 or (folded and folded.isspace()):
+            continue
+        allowed.append(ch)
+        if folded == low:
+            continue
+        if folded == "":
+            dropped.append(low)
+        else:
+            mapping[low] = folded
+    src = "".join(mapping) + "".join(dict.fromkeys(d for d in dropped if d not in mapping))
+    dst = "".join(mapping.values())
+    return "".join(dict.fromkeys(allowed)), src, dst
+
+
+_ALLOWED, _SRC, _DST = _fast_table()
+_FAST_ONLY = "^[\\x00-\\x7f" + "".join(f"\\x{{{ord(c):04X}}}" for c in _ALLOWED) + "]*$"
+
+
 @F.pandas_udf(StringType())
 def _normalize_series(values: pd.Series) -> pd.Series:
     return values.map(normalize_value, na_action=None)
 
 
+def fast_path(text: Column) -> Column:
+    """Whether the JVM-side fold gives the exact result for ``text``."""
+    return F.coalesce(text, F.lit("")).rlike(_FAST_ONLY)
+
+
+def fast_normalize(text: Column) -> Column:
+    """JVM-side fold; exact for text accepted by :func:`fast_path`."""
+    folded = F.translate(F.lower(F.coalesce(text, F.lit(""))), _SRC, _DST)
+    return F.trim(F.regexp_replace(folded, "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F ]+", " "))
+
+
+def _joined(parts: tuple[Column, ...]) -> Column:
+    if len(parts) == 1:
+        return F.coalesce(parts[0], F.lit(""))
+    return F.concat_ws(" ", *[F.coalesce(p, F.lit("")) for p in parts])
+
+
 def normalize(*parts: Column) -> Column:
     """Normalised text of the given columns joined by single spaces.
 
-    Each part counts as ``""`` when NULL, so the result is never NULL.
+    Each part counts as ``""`` when NULL, so the result is never NULL. Only
+    values outside the fast path are sent to Python (others pass as NULL).
     """
-    if len(parts) == 1:
-        joined = F.coalesce(parts[0], F.lit(""))
-    else:
-        joined = F.concat_ws(" ", *[F.coalesce(p, F.lit("")) for p in parts])
-    return _normalize_series(joined)
+    joined = _joined(parts)
+    fast = fast_path(joined)
+    slow = _normalize_series(F.when(~fast, joined))
+    return F.when(fast, fast_normalize(joined)).otherwise(slow)
+
+
+def normalize_columns(df, columns: dict[str, tuple[str, ...]]):
+    """Add several normalised columns, sending only rows that need it to Python.
+
+    ``columns`` maps each new column to the source columns it joins. Rows
+    whose sources all fit the fast path are folded on the JVM; the rest go
+    through the pandas UDF. The two sets are unioned.
+    """
+    exprs = {name: _joined(tuple(F.col(c) for c in cols)) for name, cols in columns.items()}
+    sources = sorted({c for cols in columns.values() for c in cols})
+    all_fast = F.lit(True)
+    for c in sources:
+        all_fast = all_fast & fast_path(F.col(c))
+    flagged = df.withColumn("_fast", all_fast)
+    fast = flagged.where(F.col("_fast")).select(
+        *df.columns, *[fast_normalize(e).alias(n) for n, e in exprs.items()]
+    )
+    slow = flagged.where(~F.col("_fast")).select(
+        *df.columns, *[_normalize_series(e).alias(n) for n, e in exprs.items()]
+    )
+    return fast.unionByName(slow)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasador import config
-from tasador.functions.text import normalize, normalize_value
+from tasador.functions.text import normalize, normalize_columns, normalize_value
 
 NORMALIZED_FIELDS = (
     ("title_norm", "title"),
@@ -159,9 +159,12 @@ TEXT_COLUMNS = {
 
 
 def with_text_columns(clean: DataFrame) -> DataFrame:
-    """Add every normalised text column of :data:`TEXT_COLUMNS` in one projection,
-    so a single Arrow pass computes them all."""
-    return clean.select("*", *[normalize(*[F.col(c) for c in cols]).alias(name) for name, cols in TEXT_COLUMNS.items()])
+    """Add every normalised text column of :data:`TEXT_COLUMNS`.
+
+    Rows whose text fits the JVM-side fold never reach Python; the others
+    are folded in one Arrow pass.
+    """
+    return normalize_columns(clean, TEXT_COLUMNS)
 
 
 def market_filter(clean: DataFrame, localities: Sequence[str] = config.DEFAULT_LOCALITIES) -> DataFrame:

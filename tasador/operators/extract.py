@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tasador import config, schemas
 from tasador.functions.html import page_parts, spread
-from tasador.sources.tables import ensure_checkpoint_dir
+from tasador.sources.tables import materialize
 
 # Scheme and authority of a URL, e.g. ``https://host.example``.
 SITE_PATTERN = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)"
@@ -71,8 +71,7 @@ def first_seen_links(crawl_pages: DataFrame, cards: DataFrame | None = None) ->
     if cards is None:
         # The parsed pages feed both the per-page link counts and the cards:
         # checkpointed so each page is parsed once.
-        ensure_checkpoint_dir(crawl_pages.sparkSession)
-        hrefs = card_hrefs(crawl_pages).checkpoint(eager=True)
+        hrefs = materialize(card_hrefs(crawl_pages), "result_pages")
         cards = cards_of(hrefs)
         links_per_page = hrefs.select("page_id", F.size("hrefs").alias("_links"))
     else:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tasador import config, schemas
 from tasador.functions.quantiles import exact_quantiles
 from tasador.operators import enrich
-from tasador.sources.tables import ensure_checkpoint_dir
+from tasador.sources.tables import materialize
 
 MARKET_KEYS = ("run_date", "locality")
 # Log-area bins per band width: more bins spread a hot market wider at the
@@ -303,10 +303,9 @@ def prepare_market(clean: DataFrame, localities: Sequence[str] = config.DEFAULT_
     recovers from the checkpoint instead of from the raw exports.
     """
     enrich.require_columns(clean)
-    ensure_checkpoint_dir(clean.sparkSession)
     texts = enrich.with_text_columns(clean)
     with_loc = texts.withColumn("locality", enrich.locality_of(F.col("_lt"), enrich.normalized_terms(localities)))
-    return enrich.market_rows(with_loc.checkpoint(eager=True))
+    return enrich.market_rows(materialize(with_loc, "market"))
 
 
 TEXT_HELPERS = tuple(enrich.TEXT_COLUMNS)

@@ -17,7 +17,7 @@ from tasador import schemas
 from tasador.operators import clean, commands, digest, enrich, extract, valuation
 from tasador.plans import collect, daily, digest_run, flip
 from tasador.sources import files, state
-from tasador.sources.tables import ensure_checkpoint_dir, job_path, read_table
+from tasador.sources.tables import job_path, materialize, read_table
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,7 @@ def clean_listings_of(spark: SparkSession, data_dir: str) -> DataFrame:
     quantiles, the market); the reliable checkpoint computes it once and
     keeps later filters from re-running the field parsers.
     """
-    ensure_checkpoint_dir(spark)
-    return clean.clean_listings(raw_listings(spark, data_dir)).checkpoint(eager=True)
+    return materialize(clean.clean_listings(raw_listings(spark, data_dir)), "clean_listings")
 
 
 # Cleaning -------------------------------------------------------------------
@@ -186,7 +185,7 @@ def criteria_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_report(spark: SparkSession, data_dir: str) -> DataFrame:
     clean_rows = clean_listings_of(spark, data_dir)
-    candidates = valuation.flip_opportunities(clean_rows).checkpoint(eager=True)
+    candidates = materialize(valuation.flip_opportunities(clean_rows), "candidates")
     return digest.top_k_report(candidates, clean_rows)
 
 

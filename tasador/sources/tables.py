@@ -3,6 +3,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,3 +70,17 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and
+    read it back, cutting the lineage.
+
+    Later readers scan stored columns (with column pruning and filter
+    pushdown) instead of recomputing the plan, and a lost executor recovers
+    from the stored table. Each call writes a new folder of its own.
+    """
+    spark = df.sparkSession
+    path = job_path(spark, "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -61,3 +61,19 @@ def test_formats(spark):
                     money_text(F.lit(None).cast("double"))).first()
     assert tuple(row) == ("$4.285.714", "70", "A &amp; &lt;b&gt;", "?")
     assert not math.isnan(4285714.29)
+
+
+def test_fast_fold_equals_full_rule(spark):
+    import random
+
+    from tasador.functions import text
+
+    rnd = random.Random(7)
+    alphabet = [chr(c) for c in range(0x20, 0x7F)] + list("\t\n\r\x0b\x0c\x1c\x85\xa0") + list(text._ALLOWED)
+    values = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 25))) for _ in range(3000)]
+    values += ["  Usaquén ", "SANTA BÁRBARA", "84 m²", "Ñandú  ÇA", "é", "İstanbul", "ﬁ", "½ piso", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    rows = df.select("i", "v", text.fast_path(F.col("v")).alias("fast"), text.normalize(F.col("v")).alias("n")).collect()
+    for r in rows:
+        assert r["n"] == normalize_value(r["v"]), r["v"]
+    assert sum(r["fast"] for r in rows) > 2900
