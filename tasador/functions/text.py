@@ -68,8 +68,19 @@ def _fast_table():
     return "".join(dict.fromkeys(allowed)), src, dst
 
 
+def _char_class(chars: str) -> str:
+    """Regex character class of ASCII plus ``chars``, as code-point ranges."""
+    runs: list[list[int]] = []
+    for code in sorted({0, *range(0x80), *map(ord, chars)}):
+        if runs and code == runs[-1][1] + 1:
+            runs[-1][1] = code
+        else:
+            runs.append([code, code])
+    return "[" + "".join(f"\\x{{{a:04X}}}-\\x{{{b:04X}}}" for a, b in runs) + "]"
+
+
 _ALLOWED, _SRC, _DST = _fast_table()
-_FAST_ONLY = "^[\\x00-\\x7f" + "".join(f"\\x{{{ord(c):04X}}}" for c in _ALLOWED) + "]*$"
+_FAST_ONLY = "^" + _char_class(_ALLOWED) + "*$"
 
 
 @F.pandas_udf(StringType())
@@ -84,7 +95,8 @@ def fast_path(text: Column) -> Column:
 
 def fast_normalize(text: Column) -> Column:
     """JVM-side fold; exact for text accepted by :func:`fast_path`."""
-    folded = F.translate(F.lower(F.coalesce(text, F.lit(""))), _SRC, _DST)
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    folded = F.when(lowered.rlike("[^\\x00-\\x7F]"), F.translate(lowered, _SRC, _DST)).otherwise(lowered)
     return F.trim(F.regexp_replace(folded, "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F ]+", " "))
 
 

@@ -149,22 +149,32 @@ def market_rows(
 
 # Normalised text columns a valuation reads, computed in one pass.
 TEXT_COLUMNS = {
-    "_lt": ("location", "title"),
-    "_tl": ("title", "location"),
+    "_t": ("title",),
+    "_l": ("location",),
     "_age": ("age_text",),
     "_el": ("elevator",),
     "_ex": ("exterior",),
     "_vw": ("view",),
 }
+# Columns derived from them: normalising "a b" equals joining the non-empty
+# normalised parts with one space.
+JOINED_TEXT = {"_lt": ("_l", "_t"), "_tl": ("_t", "_l")}
+TEXT_HELPERS = (*TEXT_COLUMNS, *JOINED_TEXT)
+
+
+def join_normalized(*parts: Column) -> Column:
+    return F.concat_ws(" ", *[F.when(p != "", p) for p in parts])
 
 
 def with_text_columns(clean: DataFrame) -> DataFrame:
-    """Add every normalised text column of :data:`TEXT_COLUMNS`.
+    """Add the normalised text columns a valuation reads.
 
     Rows whose text fits the JVM-side fold never reach Python; the others
-    are folded in one Arrow pass.
+    are folded in one Arrow pass. Title and location are folded once and
+    joined in both orders.
     """
-    return normalize_columns(clean, TEXT_COLUMNS)
+    out = normalize_columns(clean, TEXT_COLUMNS)
+    return out.select("*", *[join_normalized(*[F.col(c) for c in cols]).alias(n) for n, cols in JOINED_TEXT.items()])
 
 
 def market_filter(clean: DataFrame, localities: Sequence[str] = config.DEFAULT_LOCALITIES) -> DataFrame:

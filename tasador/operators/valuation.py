@@ -52,7 +52,14 @@ def _band_pairs(subjects: DataFrame, pool: DataFrame, band=config.AREA_BAND) ->
     width = math.log(hi / lo) / BINS_PER_BAND
     subj = subjects.select(*MARKET_KEYS, F.col("area_m2").alias("a_area"), _band_bins(F.col("area_m2"), lo, hi, width).alias("_bin"))
     pool = pool.withColumn("_bin", F.floor(F.log(F.col("b_area")) / width))
-    return subj.join(pool, [*MARKET_KEYS, "_bin"]).where(
+    # Both sides are small next to the pairs they produce, so adaptive
+    # execution would merge them into very few partitions; pin the join to
+    # the session's shuffle width instead (co-partitioned, one exchange each).
+    width_parts = int(subjects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    join_keys = [*MARKET_KEYS, "_bin"]
+    subj = subj.repartition(width_parts, *join_keys)
+    pool = pool.repartition(width_parts, *join_keys)
+    return subj.join(pool, join_keys).where(
         (F.col("b_area") >= F.col("a_area") * lo) & (F.col("b_area") <= F.col("a_area") * hi)
     )
 
@@ -308,7 +315,7 @@ def prepare_market(clean: DataFrame, localities: Sequence[str] = config.DEFAULT_
     return enrich.market_rows(materialize(with_loc, "market"))
 
 
-TEXT_HELPERS = tuple(enrich.TEXT_COLUMNS)
+TEXT_HELPERS = enrich.TEXT_HELPERS
 
 
 def scored_market(
