@@ -171,6 +171,8 @@ def spread(df):
     arrive in fewer scan partitions than there are cores (a few large
     files), rows are dealt round-robin so every core parses. With enough
     partitions the frame is returned unchanged and nothing is shuffled.
+    Meant for frames read straight from storage: asking a shuffled frame
+    for its partition count would run its upstream stages.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

@@ -100,7 +100,11 @@ def _detail_pages(crawl_pages: DataFrame) -> DataFrame:
 def parsed_details(crawl_pages: DataFrame, first_seen: DataFrame) -> DataFrame:
     """First-seen links joined to their parsed detail page of the same crawl."""
     details = _detail_pages(crawl_pages).select("crawl_id", F.col("url").alias("link"), "html")
-    joined = spread(first_seen.join(details, ["crawl_id", "link"]))
+    # Pin the join's width so the page parse after it runs in every task
+    # (adaptive execution would size it by the small key side).
+    parts = int(crawl_pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["crawl_id", "link"]
+    joined = first_seen.repartition(parts, *keys).join(details.repartition(parts, *keys), keys)
     extra = [c for c in first_seen.columns if c not in ("crawl_id", "link")]
     return joined.select("crawl_id", "link", *extra, page_parts(F.col("html"), TEXT_PHRASES).alias("p"))
 

@@ -15,8 +15,16 @@ from tasador.plans import collect, digest_run, flip
 
 
 def latest_run_date(crawl_pages: DataFrame) -> str:
-    """The most recent run date of the stored crawls, as ISO text."""
-    dates = extract.crawl_dates(crawl_pages)
+    """The most recent run date with a listing page to extract, as ISO text.
+
+    Crawls whose pages all failed, or whose embedded pages lack the results
+    marker, hold no listing and are passed over.
+    """
+    listing_pages = crawl_pages.where(
+        F.col("html").isNotNull()
+        & ((F.col("page_kind") == "results") | ((F.col("page_kind") == "embedded") & (F.instr("html", "initialResults") > 0)))
+    ).select("crawl_id").distinct()
+    dates = extract.crawl_dates(crawl_pages).join(listing_pages, "crawl_id", "left_semi")
     return dates.agg(F.date_format(F.max("run_date"), "yyyy-MM-dd")).collect()[0][0]
 
 
