@@ -55,7 +55,7 @@ THREE_BEDROOM_ZONES = ("santa barbara", "santa ana")
 AGE_OK_TERMS = ("menor", "1 ano", "1 a 5", "0 y 5", "5 a 10", "5 y 10", "10 a 20", "10 y 20")
 AGE_BAD_TERMS = ("mas de 30",)
 
-# Points awarded for unknown parking (the published scoring gives none).
+# Points awarded for unknown parking: none, so a missing count is not rewarded.
 PARKING_UNKNOWN_POINTS = 0.0
 
 # Confidence tiers by comparable count: (lowest count, label).
@@ -69,6 +69,7 @@ NO_TITLE = "Sin titulo"
 HISTORY_CAP = 2000
 REPORT_TOP_K = 5
 REPORT_TITLE_CHARS = 100
+# Default bot token masked in stored delivery errors (a placeholder, not a real credential).
 DEFAULT_SECRET = "7000000000:AAHdemoTokenNotReal_x9Qw"
 
 # Bot commands, tested as prefixes of the trimmed message text.
@@ -115,6 +116,35 @@ DETAIL_LABELS = {
     "ascensor": "elevator",
 }
 
+# Fixed wording of the digest: header lines, card lines and the notice sent
+# when a batch has nothing new. ``{name}`` marks where a value goes.
+DIGEST_WORDING = {
+    "header": (
+        "🏠 <b>{brand} · {batch}</b>\n"
+        "<b>{count}</b> propiedades nuevas · ordenadas por valor/m² ↑\n"
+        "Mediana: <b>{median}/m²</b> · P25: <b>{p25}/m²</b>"
+    ),
+    "card_head": "<b>#{rank}</b> · <b>{price_m2}/m²</b>",
+    "card_facts": "💰 {price} · 📐 {area} · 🛏 {bedrooms}h · 🚿 {bathrooms}b",
+    "card_link": '<a href="{link}">Ver propiedad</a>',
+    "notice": "🏠 <b>{brand} {batch}</b>\nNo hay propiedades nuevas hoy.",
+}
+
+# Report lines per purchase criterion: label, text when met, text when unmet.
+CRITERIA_WORDING = {
+    "location": ("Ubicación", "zona amplia; validar corredor exacto", "fuera del corredor"),
+    "parking": ("Parqueadero", "{parking} propio(s)", "sin parqueadero"),
+    "bedrooms": ("Alcobas/microzona", "acordes", "no ideales"),
+    "age": ("Antigüedad", "posterior a 1998", "anterior a 1998"),
+    "elevator": ("Ascensor", "confirmado", "sin ascensor"),
+    "admin": ("Administración", "baja frente a pares", "alta frente a pares"),
+    "exterior": ("Exterior", "sí", "no"),
+    "view": ("Buena vista", "sí", "no"),
+}
+# Marks of met, unmet and pending criteria, and the floor texts.
+CRITERIA_MARKS = {"met": "✅ ", "unmet": "❌ ", "pending": "❓ pendiente", "parking_unknown": "dato pendiente"}
+FLOOR_WORDING = {"high": "✅ piso alto ({floor})", "fine": "➖ piso {floor} aceptable", "pending": "❓ piso pendiente"}
+
 # Report wording. The report is plain text for a chat group.
 REPORT_WORDING = {
     "title": "🏠 *ALERTA · {brand}*",
@@ -125,4 +155,11 @@ REPORT_WORDING = {
         "presupuesto de obra y comparables cerrados."
     ),
     "no_title": "Sin título",
+    "item_head": "*{rank}. Puntaje {score}/100 · {locality}*",
+    "purchase": "Compra: {price} · Área: {area} m²",
+    "unit": "Valor/m²: {price_m2} · descuento estimado: {discount}",
+    "margin": "ARV preliminar: {arv} · margen bruto: {margin}",
+    "comparables": "Comparables: {count} · confianza {confidence}.{signals}",
+    "signals": "\nSeñales: {signals}.",
+    "criteria": "*Criterios:*",
 }
