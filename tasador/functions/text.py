@@ -123,17 +123,20 @@ def normalize_columns(df, columns: dict[str, tuple[str, ...]]):
 
     ``columns`` maps each new column to the source columns it joins. Rows
     whose sources all fit the fast path are folded on the JVM; the rest go
-    through the pandas UDF. The two sets are unioned.
+    through the pandas UDF. The two sets are unioned. A quick existence check
+    first skips the Python branch when no row needs it.
     """
     exprs = {name: _joined(tuple(F.col(c) for c in cols)) for name, cols in columns.items()}
     sources = sorted({c for cols in columns.values() for c in cols})
     all_fast = F.lit(True)
     for c in sources:
         all_fast = all_fast & fast_path(F.col(c))
+    fast_cols = [fast_normalize(e).alias(n) for n, e in exprs.items()]
+    if df.where(~all_fast).limit(1).count() == 0:
+        # Nothing needs Python: no worker is started at all.
+        return df.select(*df.columns, *fast_cols)
     flagged = df.withColumn("_fast", all_fast)
-    fast = flagged.where(F.col("_fast")).select(
-        *df.columns, *[fast_normalize(e).alias(n) for n, e in exprs.items()]
-    )
+    fast = flagged.where(F.col("_fast")).select(*df.columns, *fast_cols)
     slow = flagged.where(~F.col("_fast")).select(
         *df.columns, *[_normalize_series(e).alias(n) for n, e in exprs.items()]
     )

@@ -53,3 +53,17 @@ def test_market_filter_bounds_inclusive(spark):
             listing("https://example.com/e", 350_000_000, 70, location="Kennedy", title="Kennedy")]
     out = enrich.market_filter(spark.createDataFrame(rows, schemas.CLEAN_LISTINGS))
     assert sorted(r["link"] for r in out.collect()) == ["https://example.com/a", "https://example.com/b"]
+
+
+def test_text_columns_mix_fast_and_python_rows(spark):
+    from tasador.functions.text import normalize_value
+
+    # Titles made up for the test: one fits the JVM fold, two need Python.
+    df = _clean(spark, title=["Apto en Usaquén", "Remate 🏠 İstanbul", "½ precio ﬁnal"],
+                location=["Usaquén", "Suba", "Chapinero"])
+    rows = enrich.with_text_columns(df).collect()
+    assert len(rows) == 3
+    for r in rows:
+        assert r["_t"] == normalize_value(r["title"])
+        assert r["_lt"] == normalize_value(f"{r['location']} {r['title']}")
+        assert r["_tl"] == normalize_value(f"{r['title']} {r['location']}")
