@@ -6,7 +6,6 @@ job types it with explicit rules.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -135,12 +134,6 @@ DELIVERY_LOG = StructType([
     StructField("attempted_at", TimestampType()),
 ])
 
-# Raw listing fields extracted from one page, keyed by crawl and link.
-EXTRACTED_FIELDS = StructType(
-    [StructField("crawl_id", LongType())]
-    + [StructField(name, StringType()) for name in RAW_FIELDS]
-)
-
 TABLES = {
     "raw_listings": RAW_LISTINGS,
     "search_urls": SEARCH_URLS,
@@ -151,8 +144,6 @@ TABLES = {
     "delivery_log": DELIVERY_LOG,
 }
 
-STRING_ARRAY = ArrayType(StringType())
-
 PENDING_ALERTS = StructType([
     StructField("link", StringType()),
     StructField("pending_no", IntegerType()),

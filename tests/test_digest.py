@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tasador import schemas
 from tasador.operators import digest, history, valuation
-from tests.fixtures import listing, six_listing_market
+from tests.fixtures import six_listing_market
 
 
 def test_pack_messages_greedy_example(spark):

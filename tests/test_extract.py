@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tasador import schemas
 from tasador.functions.html import parse_page
