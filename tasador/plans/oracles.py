@@ -34,12 +34,20 @@ ORACLE_FILES: dict[str, str] = {
     "rank_by_unit_price": "rank_by_unit_price",
     "digest_stats": "digest_stats",
     "resolve_recipients": "resolve_recipients",
+    "localities": "tag_locality",
+    "keyword_signals": "keyword_signals",
+    "amenity_flags": "amenity_tristate",
+    "age_fit": "age_fit",
+    "bedroom_fit": "bedroom_fit",
 }
 
+# Statements used only as building blocks of others.
+HELPER_FILES = ("text_features",)
+
 
 def _text(stem: str) -> str:
     text = (_OPERATORS / f"{stem}.sql").read_text(encoding="utf-8")
-    for other in ORACLE_FILES:
+    for other in (*ORACLE_FILES, *HELPER_FILES):
         marker = "{" + other + "}"
         if marker in text:
             text = text.replace(marker, _text(other))
