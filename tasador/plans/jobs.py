@@ -21,6 +21,7 @@ from tasador.sources.tables import job_path, materialize, read_table
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored raw listing exports."""
     return read_table(spark, data_dir, "raw_listings")
 
 
@@ -37,90 +38,111 @@ def clean_listings_of(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleaning -------------------------------------------------------------------
 
 def clean_money_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and admin fee of each raw row as whole pesos."""
     return clean.money_columns(raw_listings(spark, data_dir))
 
 
 def clean_area_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area of each raw row in square metres."""
     return clean.area_column(raw_listings(spark, data_dir))
 
 
 def clean_count_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bedrooms, bathrooms, stratum, parking and floor of each raw row."""
     return clean.count_columns(raw_listings(spark, data_dir))
 
 
 def dedup_first_by_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-loaded raw row of each run date and link."""
     return clean.dedup_first_by_link(raw_listings(spark, data_dir))
 
 
 def unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price, area and price per m² of each raw row."""
     return clean.unit_price_columns(raw_listings(spark, data_dir))
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed clean listings, one per run date and link."""
     return clean.clean_listings(raw_listings(spark, data_dir))
 
 
 # Enrichment -----------------------------------------------------------------
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match-ready forms of each clean listing's text fields."""
     return enrich.normalize_text(clean_listings_of(spark, data_dir))
 
 
 def tag_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locality of each clean listing."""
     return enrich.tag_locality(clean_listings_of(spark, data_dir))
 
 
 def keyword_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opportunity phrase score and phrases of each clean listing."""
     return enrich.keyword_signals(clean_listings_of(spark, data_dir))
 
 
 def amenity_tristate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift, exterior and view as true, false or unknown."""
     return enrich.amenity_tristate(clean_listings_of(spark, data_dir))
 
 
 def bedroom_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each listing's bedroom count suits its micro-zone."""
     return enrich.bedroom_fit(clean_listings_of(spark, data_dir))
 
 
 def age_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building-age suitability of each clean listing."""
     return enrich.age_fit(clean_listings_of(spark, data_dir))
 
 
 def market_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings fit to serve as comparables."""
     return enrich.market_filter(clean_listings_of(spark, data_dir))
 
 
 # Valuation ------------------------------------------------------------------
 
 def comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact comparable count and median price per m² of each market listing."""
     return valuation.comparables(valuation.prepare_market(clean_listings_of(spark, data_dir)))
 
 
 def comparables_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comparables with a sketch-based median (bounded memory per key)."""
     return valuation.comparables_approx(valuation.prepare_market(clean_listings_of(spark, data_dir)))
 
 
 def valuation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount, ARV, gross margin and margin ratio of each market listing."""
     return valuation.valuation_metrics(clean_listings_of(spark, data_dir))
 
 
 def admin_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admin fee per m² against its locality's median on the same day."""
     return valuation.admin_vs_peers(valuation.prepare_market(clean_listings_of(spark, data_dir)))
 
 
 def confidence_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comparable count and confidence tier of each market listing."""
     return valuation.confidence_tier(clean_listings_of(spark, data_dir))
 
 
 def weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """0-100 score of each market listing."""
     return valuation.weighted_score(clean_listings_of(spark, data_dir))
 
 
 def candidate_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored market listings meeting every candidate condition."""
     return valuation.candidate_filter(clean_listings_of(spark, data_dir))
 
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each candidate within its run date."""
     return valuation.rank_candidates(clean_listings_of(spark, data_dir))
 
 
@@ -140,50 +162,61 @@ def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unsent_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's clean listings not sent by the digest before."""
     return digest.unsent_listings(clean_listings_of(spark, data_dir), _sent(spark, data_dir))
 
 
 def rank_by_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unsent listings numbered per batch from the cheapest per m²."""
     ranked = digest.rank_by_unit_price(digest.unsent_listings(clean_listings_of(spark, data_dir), _sent(spark, data_dir)))
     return ranked.select("batch_id", "link", F.col("rank").cast("int"), "price_m2")
 
 
 def digest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: fresh and skipped counts, exact median and P25, header."""
     return digest.digest_stats(clean_listings_of(spark, data_dir), _sent(spark, data_dir))
 
 
 def digest_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest statistics with sketch-based quartiles."""
     return digest.digest_stats_approx(clean_listings_of(spark, data_dir), _sent(spark, data_dir))
 
 
 def digest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HTML card of each ranked unsent listing."""
     ranked = digest.rank_by_unit_price(digest.unsent_listings(clean_listings_of(spark, data_dir), _sent(spark, data_dir)))
     return digest.digest_cards(ranked).select("batch_id", "link", F.col("rank").cast("int"), "card")
 
 
 def pack_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's header and cards packed into size-limited messages."""
     _, _, messages = digest_run.digest_tables(clean_listings_of(spark, data_dir), _sent(spark, data_dir))
     return messages.select("batch_id", F.col("msg_no").cast("int"), "text", "cards")
 
 
 def resolve_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest recipients in order."""
     return digest.resolve_recipients(_subscribers(spark, data_dir))
 
 
 def outbox_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of every batch addressed to every recipient."""
     stats, _, messages = digest_run.digest_tables(clean_listings_of(spark, data_dir), _sent(spark, data_dir))
     return digest.outbox_fanout(digest.resolve_recipients(_subscribers(spark, data_dir)), messages, stats)
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: attempts, failures, status, commit flag, masked errors."""
     return digest.delivery_summary(read_table(spark, data_dir, "delivery_log"))
 
 
 def criteria_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine purchase criteria of each candidate, in long form."""
     return digest.criteria_audit(flip_opportunities(spark, data_dir))
 
 
 def top_k_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run date's report of its top candidates."""
     clean_rows = clean_listings_of(spark, data_dir)
     candidates = materialize(valuation.flip_opportunities(clean_rows), "candidates")
     return digest.top_k_report(candidates, clean_rows)
@@ -192,20 +225,24 @@ def top_k_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # History and state ------------------------------------------------------------
 
 def scan_json_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elements of every stored state document."""
     return state.scan_json_state(read_table(spark, data_dir, "state_docs"))
 
 
 def state_snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest usable snapshot of each kind of state."""
     return state.state_snapshot_restore(read_table(spark, data_dir, "state_docs"))
 
 
 def history_merge_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest history after the latest digest batch."""
     return digest_run.history_merge_sorted(
         read_table(spark, data_dir, "delivery_log"), _sent(spark, data_dir), read_table(spark, data_dir, "state_docs")
     )
 
 
 def pending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish candidates, then stage those not alerted before."""
     root = job_path(spark, "pending")
     clean_rows = clean_listings_of(spark, data_dir)
     candidates = flip.flip_analysis_run(spark, clean_rows, root)
@@ -213,6 +250,7 @@ def pending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_append_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirm the latest run date's pending alerts into the alert history."""
     root = job_path(spark, "alerts")
     clean_rows = clean_listings_of(spark, data_dir)
     candidates = flip.flip_analysis_run(spark, clean_rows, root)
@@ -221,24 +259,29 @@ def history_append_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert history after replaying every run date in order."""
     return flip.alert_history_replay(flip_opportunities(spark, data_dir), read_table(spark, data_dir, "state_docs"))
 
 
 def digest_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch fresh count, commit flag and history size over a full replay."""
     return digest_run.digest_history_replay(clean_listings_of(spark, data_dir), read_table(spark, data_dir, "delivery_log"))
 
 
 # Bot commands ------------------------------------------------------------------
 
 def decode_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bot commands decoded from raw updates."""
     return commands.decode_commands(read_table(spark, data_dir, "chat_updates"))
 
 
 def subscriber_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bot subscribers."""
     return _subscribers(spark, data_dir)
 
 
 def command_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reply per decoded bot command."""
     return commands.command_replies(commands.decode_commands(read_table(spark, data_dir, "chat_updates")))
 
 
@@ -249,49 +292,60 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result-page URLs of every search."""
     return extract.page_frontier(read_table(spark, data_dir, "search_urls"))
 
 
 def extract_card_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing-card links of stored result pages."""
     return extract.extract_card_links(read_table(spark, data_dir, "crawl_pages"))
 
 
 def first_seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crawl's links at their first appearance before the walk stops."""
     return extract.first_seen_links(read_table(spark, data_dir, "crawl_pages"))
 
 
 def extract_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header fields of each first-seen link's detail page."""
     return extract.extract_detail_fields(read_table(spark, data_dir, "crawl_pages"))
 
 
 def pivot_detail_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail-page fields completed from label/value rows."""
     return extract.pivot_detail_attributes(read_table(spark, data_dir, "crawl_pages"))
 
 
 def amenity_text_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw listing rows of the card-and-detail portal."""
     return extract.portal_a_rows(read_table(spark, data_dir, "crawl_pages"))
 
 
 def explode_embedded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serialized records of stored embedded pages."""
     return extract.explode_embedded_records(read_table(spark, data_dir, "crawl_pages"))
 
 
 def embedded_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw listing rows of the embedded-records portal."""
     pages = read_table(spark, data_dir, "crawl_pages")
     return extract.embedded_listings(extract.explode_embedded_records(pages), pages)
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both portals' raw rows in ingest order."""
     return collect.raw_rows(read_table(spark, data_dir, "crawl_pages"), read_table(spark, data_dir, "search_urls"))
 
 
 def collect_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pages to clean listings, written per run date."""
     return collect.collect_clean_listings(
         spark, read_table(spark, data_dir, "crawl_pages"), read_table(spark, data_dir, "search_urls"), job_path(spark, "collect")
     )
 
 
 def merge_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing table keyed by link, first-loaded version kept."""
     table = job_path(spark, "listing_table", uuid.uuid4().hex)
     return collect.merge_clean_listings(spark, clean_listings_of(spark, data_dir), table)
 
@@ -299,16 +353,19 @@ def merge_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 # Runs that publish ----------------------------------------------------------------
 
 def flip_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily flip analysis published as table, CSV, JSON Lines and report."""
     return flip.flip_analysis_run(spark, clean_listings_of(spark, data_dir), job_path(spark, "flip"))
 
 
 def daily_digest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest messages and outbox of every batch, written per batch."""
     return digest_run.daily_digest_run(
         spark, clean_listings_of(spark, data_dir), _sent(spark, data_dir), _subscribers(spark, data_dir), job_path(spark, "digest")
     )
 
 
 def digest_commit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery summary per batch, committed links merged into history."""
     return digest_run.digest_commit_run(
         spark,
         read_table(spark, data_dir, "delivery_log"),
@@ -319,6 +376,7 @@ def digest_commit_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily chain for the latest run date with listing pages."""
     return daily.scheduled_daily_run(
         spark,
         read_table(spark, data_dir, "crawl_pages"),
@@ -330,6 +388,7 @@ def scheduled_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings written as CSV per run date and read back."""
     path = job_path(spark, "clean_listings_csv")
     clean_rows = clean_listings_of(spark, data_dir)
     files.write_listings_csv(clean_rows, path)
@@ -338,6 +397,7 @@ def sink_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates written as JSON Lines per run date and read back."""
     root = job_path(spark, "records")
     stored = flip.flip_analysis_run(spark, clean_listings_of(spark, data_dir), root)
     return files.read_records_json(spark, f"{root}/candidates_json", schemas.CANDIDATES).select(*schemas.CANDIDATE_COLUMNS).join(
@@ -346,6 +406,7 @@ def sink_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports written as text per run date and read back."""
     root = job_path(spark, "reports")
     clean_rows = clean_listings_of(spark, data_dir)
     flip.flip_analysis_run(spark, clean_rows, root)
