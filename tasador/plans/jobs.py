@@ -287,10 +287,6 @@ def command_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Extraction and collection ------------------------------------------------------
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return collect.portal_pages(read_table(spark, data_dir, "crawl_pages"), read_table(spark, data_dir, "search_urls"))
-
-
 def page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result-page URLs of every search."""
     return extract.page_frontier(read_table(spark, data_dir, "search_urls"))
