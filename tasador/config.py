@@ -76,15 +76,11 @@ DEFAULT_SECRET = "7000000000:AAHdemoTokenNotReal_x9Qw"
 COMMANDS = (("/start", "start"), ("/stop", "stop"), ("/help", "help"))
 
 HELP_TEXT = (
-    "🏠 <b>{brand}</b>\n"
-    "Recibirás cada día el listado de apartamentos ordenados por mejor valor/m².\n\n"
-    "Comandos:\n"
-    "• /start — suscribirte\n"
-    "• /stop — dejar de recibir\n"
-    "• /help — esta ayuda"
+    "{brand}: una lista diaria de viviendas en venta, de menor a mayor precio por metro.\n"
+    "Escribe /start para entrar en la lista, /stop para salir de ella o /help para leer esto otra vez."
 )
-GREETING_TEXT = "¡Hola {name}! Ya estás suscrito a {brand} 🏠\n{help}"
-GOODBYE_TEXT = "Te dimos de baja. Vuelve con /start cuando quieras. 👋"
+GREETING_TEXT = "Bienvenida, {name}: desde hoy te llega {brand}.\n\n{help}"
+GOODBYE_TEXT = "Ya no te enviaremos la lista. Con /start vuelves a entrar."
 
 # Result pages a crawl of one search may fetch, and the embedded-records markers.
 PAGE_SUFFIX = "/pagina"
@@ -130,36 +126,26 @@ DIGEST_WORDING = {
     "notice": "🏠 <b>{brand} {batch}</b>\nNo hay propiedades nuevas hoy.",
 }
 
-# Report lines per purchase criterion: label, text when met, text when unmet.
-CRITERIA_WORDING = {
-    "location": ("Ubicación", "zona amplia; validar corredor exacto", "fuera del corredor"),
-    "parking": ("Parqueadero", "{parking} propio(s)", "sin parqueadero"),
-    "bedrooms": ("Alcobas/microzona", "acordes", "no ideales"),
-    "age": ("Antigüedad", "posterior a 1998", "anterior a 1998"),
-    "elevator": ("Ascensor", "confirmado", "sin ascensor"),
-    "admin": ("Administración", "baja frente a pares", "alta frente a pares"),
-    "exterior": ("Exterior", "sí", "no"),
-    "view": ("Buena vista", "sí", "no"),
+# The purchase criteria as the report names them, and the heading under which
+# it lists those of each status.
+CRITERIA_NAMES = {
+    "location": "zona buscada", "parking": "garaje", "bedrooms": "número de alcobas", "age": "edad del edificio",
+    "elevator": "ascensor", "floor": "altura del piso", "admin": "cuota de administración", "exterior": "fachada exterior",
+    "view": "vista",
 }
-# Marks of met, unmet and pending criteria, and the floor texts.
-CRITERIA_MARKS = {"met": "✅ ", "unmet": "❌ ", "pending": "❓ pendiente", "parking_unknown": "dato pendiente"}
-FLOOR_WORDING = {"high": "✅ piso alto ({floor})", "fine": "➖ piso {floor} aceptable", "pending": "❓ piso pendiente"}
+STATUS_HEADINGS = {"met": "A favor", "acceptable": "Pasable", "unmet": "En contra", "pending": "Sin datos"}
 
-# Report wording. The report is plain text for a chat group.
+# Report wording, as plain text; a line whose value is missing is left out.
 REPORT_WORDING = {
-    "title": "🏠 *ALERTA · {brand}*",
-    "count": "{count} oportunidad(es) preliminar(es).",
-    "caveat": "Cifras antes de remodelación, impuestos, financiación y venta.",
-    "disclaimer": (
-        "⚠️ Preselección automática; requiere validar estado jurídico, visita, "
-        "presupuesto de obra y comparables cerrados."
+    "header": "{brand}: {count} viviendas por debajo de su mercado",
+    "footer": "Estimación hecha con precios de oferta. Antes de comprar, visita la vivienda y revisa sus papeles.",
+    "no_title": "(anuncio sin título)",
+    "lines": (
+        "{rank}) {locality}, {score} puntos de 100",
+        "{title}",
+        "Piden {price} por {area} m², a {price_m2} el metro",
+        "{discount} menos que {count} viviendas parecidas (confianza {confidence})",
+        "Reventa posible {arv}, diferencia {margin}",
+        "El anuncio dice: {signals}",
     ),
-    "no_title": "Sin título",
-    "item_head": "*{rank}. Puntaje {score}/100 · {locality}*",
-    "purchase": "Compra: {price} · Área: {area} m²",
-    "unit": "Valor/m²: {price_m2} · descuento estimado: {discount}",
-    "margin": "ARV preliminar: {arv} · margen bruto: {margin}",
-    "comparables": "Comparables: {count} · confianza {confidence}.{signals}",
-    "signals": "\nSeñales: {signals}.",
-    "criteria": "*Criterios:*",
 }

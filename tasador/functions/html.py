@@ -164,22 +164,6 @@ def parse_page(html: str | None, phrases: tuple[tuple[str, ...], ...] = ()) -> d
     }
 
 
-def spread(df):
-    """Spread rows over at least the cluster's default parallelism.
-
-    The page parse is the one CPU-heavy Python step; when the stored pages
-    arrive in fewer scan partitions than there are cores (a few large
-    files), rows are dealt round-robin so every core parses. With enough
-    partitions the frame is returned unchanged and nothing is shuffled.
-    Meant for frames read straight from storage: asking a shuffled frame
-    for its partition count would run its upstream stages.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def page_parts(html, phrases: tuple[tuple[str, ...], ...] = ()):
     """Column: :data:`PAGE_PARTS` of each page (NULL for a NULL page).
 

@@ -10,7 +10,7 @@ applying the rule to each candidate character, never written by hand.
 """
 from __future__ import annotations
 
-import re
+import sys
 import unicodedata
 
 import pandas as pd
@@ -18,21 +18,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_SPACES = re.compile(r"\s+")
+_MARKS = {code: None for code in range(sys.maxunicode + 1) if unicodedata.combining(chr(code))}
 
 
 def normalize_value(value: object) -> str:
     """Fold one value; NULL becomes ``""``."""
-    if value is None:
-        return ""
-    text = unicodedata.normalize("NFKD", str(value))
-    text = "".join(ch for ch in text if not unicodedata.combining(ch))
-    return _SPACES.sub(" ", text.lower()).strip()
+    return "" if value is None else " ".join(_fold_char(str(value)).split())
 
 
-def _fold_char(ch: str) -> str:
-    text = unicodedata.normalize("NFKD", ch)
-    return "".join(c for c in text if not unicodedata.combining(c)).lower()
+def _fold_char(text: str) -> str:
+    """Decomposed lower-case characters, without the marks that ``_MARKS`` deletes."""
+    return unicodedata.normalize("NFKD", text).translate(_MARKS).lower()
 
 
 def _fast_table():
@@ -123,8 +119,7 @@ def normalize_columns(df, columns: dict[str, tuple[str, ...]]):
 
     ``columns`` maps each new column to the source columns it joins. Rows
     whose sources all fit the fast path are folded on the JVM; the rest go
-    through the pandas UDF. The two sets are unioned. A quick existence check
-    first skips the Python branch when no row needs it.
+    through the pandas UDF. The two sets are unioned.
     """
     exprs = {name: _joined(tuple(F.col(c) for c in cols)) for name, cols in columns.items()}
     sources = sorted({c for cols in columns.values() for c in cols})
@@ -132,9 +127,6 @@ def normalize_columns(df, columns: dict[str, tuple[str, ...]]):
     for c in sources:
         all_fast = all_fast & fast_path(F.col(c))
     fast_cols = [fast_normalize(e).alias(n) for n, e in exprs.items()]
-    if df.where(~all_fast).limit(1).count() == 0:
-        # Nothing needs Python: no worker is started at all.
-        return df.select(*df.columns, *fast_cols)
     flagged = df.withColumn("_fast", all_fast)
     fast = flagged.where(F.col("_fast")).select(*df.columns, *fast_cols)
     slow = flagged.where(~F.col("_fast")).select(

@@ -8,11 +8,11 @@ built-in string and regex functions, never decoded as JSON.
 """
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador import config, schemas
-from tasador.functions.html import page_parts, spread
+from tasador.functions.html import page_parts
 from tasador.sources.tables import materialize
 
 # Scheme and authority of a URL, e.g. ``https://host.example``.
@@ -34,8 +34,8 @@ def page_frontier(search_urls: DataFrame, suffix: str = config.PAGE_SUFFIX) -> D
     url = F.col("start_url")
     has_query = F.instr(url, "?") > 0
     path = F.when(has_query, F.substring_index(url, "?", 1)).otherwise(url)
-    query = F.when(has_query, F.substring(url, F.instr(url, "?") + 1, 1 << 30))
-    pages = search_urls.select(
+    query = F.when(has_query, F.substr(url, F.instr(url, "?") + 1))
+    pages = search_urls.where("max_pages > 0").select(
         "search_id", F.explode(F.sequence(F.lit(1), F.col("max_pages"))).alias("page_no"), path.alias("_path"), query.alias("_query")
     )
     base = F.concat(F.regexp_replace(F.col("_path"), "/+$", ""), F.lit(suffix), F.col("page_no").cast("string"))
@@ -45,7 +45,7 @@ def page_frontier(search_urls: DataFrame, suffix: str = config.PAGE_SUFFIX) -> D
 
 def card_hrefs(crawl_pages: DataFrame) -> DataFrame:
     """Card hrefs of every fetched result page (one parse per page)."""
-    pages = spread(crawl_pages.where((F.col("page_kind") == "results") & F.col("html").isNotNull()))
+    pages = crawl_pages.where((F.col("page_kind") == "results") & F.col("html").isNotNull())
     return pages.select("page_id", "crawl_id", "page_no", "url", page_parts(F.col("html"))["card_hrefs"].alias("hrefs"))
 
 
@@ -91,22 +91,17 @@ def first_seen_links(crawl_pages: DataFrame, cards: DataFrame | None = None) ->
     return kept.select("crawl_id", "link", F.col("_f.page_no").alias("page_no"), F.col("_f.pos").alias("pos"))
 
 
-def _detail_pages(crawl_pages: DataFrame) -> DataFrame:
-    pages = crawl_pages.where((F.col("page_kind") == "detail") & F.col("html").isNotNull())
-    first = pages.groupBy("crawl_id", "url").agg(F.min("page_id").alias("page_id"))
-    return pages.join(first, ["crawl_id", "url", "page_id"], "left_semi")
-
-
 def parsed_details(crawl_pages: DataFrame, first_seen: DataFrame) -> DataFrame:
-    """First-seen links joined to their parsed detail page of the same crawl."""
-    details = _detail_pages(crawl_pages).select("crawl_id", F.col("url").alias("link"), "html")
-    # Pin the join's width so the page parse after it runs in every task
-    # (adaptive execution would size it by the small key side).
-    parts = int(crawl_pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["crawl_id", "link"]
-    joined = first_seen.repartition(parts, *keys).join(details.repartition(parts, *keys), keys)
+    """First-seen links joined to their parsed detail page of the same crawl.
+
+    Pages are parsed where they are read, so only the parsed fields are moved.
+    """
+    pages = crawl_pages.where((F.col("page_kind") == "detail") & F.col("html").isNotNull())
+    parsed = pages.select("crawl_id", F.col("url").alias("link"), "page_id", page_parts(F.col("html"), TEXT_PHRASES).alias("p"))
+    details = parsed.groupBy("crawl_id", "link").agg(F.min_by("p", "page_id").alias("p"))
+    joined = first_seen.join(details, ["crawl_id", "link"])
     extra = [c for c in first_seen.columns if c not in ("crawl_id", "link")]
-    return joined.select("crawl_id", "link", *extra, page_parts(F.col("html"), TEXT_PHRASES).alias("p"))
+    return joined.select("crawl_id", "link", *extra, "p")
 
 
 def _extra(df: DataFrame) -> list[str]:
@@ -188,30 +183,39 @@ def portal_a_ordered(crawl_pages: DataFrame) -> DataFrame:
     return text_flags(pivot_labels(header_fields(parsed_details(crawl_pages, first_seen_links(crawl_pages)))))
 
 
-def explode_embedded_records(
+def embedded_records(
     crawl_pages: DataFrame,
     marker: str = config.EMBEDDED_MARKER,
     delimiter: str = config.EMBEDDED_DELIMITER,
 ) -> DataFrame:
-    """One row per serialized record after the results marker of an embedded page."""
+    """One row per serialized record after the results marker of an embedded page, with the page's URL and number."""
     pages = crawl_pages.where((F.col("page_kind") == "embedded") & F.col("html").isNotNull())
     at = F.instr(F.col("html"), marker)
-    chunk = F.substring(F.col("html"), at, 1 << 30)
+    chunk = F.substr("html", at)
     zone = F.regexp_extract(F.col("url"), config.ZONE_PATTERN, 1)
     pieces = F.split(chunk, r"\Q" + delimiter + r"\E", -1)
     rows = pages.where(at > 0).select(
-        "page_id", "crawl_id", F.when(zone != "", zone).otherwise(F.lit(config.DEFAULT_ZONE)).alias("zone"),
+        "page_id", "crawl_id", "url", "page_no", F.when(zone != "", zone).otherwise(F.lit(config.DEFAULT_ZONE)).alias("zone"),
         F.posexplode(pieces).alias("pos", "record"),
     )
-    return rows.where(F.col("pos") > 0).select("page_id", "crawl_id", F.col("pos").cast("int"), "zone", "record")
+    return rows.where(F.col("pos") > 0).withColumn("pos", F.col("pos").cast("int"))
+
+
+def explode_embedded_records(crawl_pages: DataFrame) -> DataFrame:
+    """The serialized records of embedded pages with their place and zone."""
+    return embedded_records(crawl_pages).select("page_id", "crawl_id", "pos", "zone", "record")
 
 
 def _string_field(name: str) -> Column:
     return F.regexp_extract(F.col("record"), r'\\"' + name + r'\\":\\"([^"]*)\\"', 1)
 
 
+def _number_text(name: str) -> Column:
+    return F.regexp_extract(F.col("record"), r'\\"' + name + r'\\":(-?\d+(?:\.\d+)?)', 1)
+
+
 def _number_field(name: str) -> Column:
-    text = F.regexp_extract(F.col("record"), r'\\"' + name + r'\\":(-?\d+(?:\.\d+)?)', 1)
+    text = _number_text(name)
     return F.when(text != "", text.try_cast("double"))
 
 
@@ -222,32 +226,32 @@ def _featured_field(name: str) -> Column:
 
 def general_number(value: Column) -> Column:
     """A float in six-significant-digit general form: 46.9, 108, 1250.5."""
-    short = F.regexp_replace(F.regexp_replace(F.format_string("%.6g", value), r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    short = F.regexp_replace(F.regexp_replace(F.format_string("%.6g", value), r"(\.\d*?)0+(e|$)", "$1$2"), r"\.(e|$)", "$1")
     whole = (value == F.floor(value)) & (F.abs(value) < 1e6)
     return F.when(whole, value.cast("bigint").cast("string")).otherwise(short)
 
 
-def embedded_listings(records: DataFrame, page_urls: DataFrame) -> DataFrame:
+def embedded_listings(records: DataFrame) -> DataFrame:
     """Raw listing fields of embedded records, preferring built area.
 
     Records lacking a link, a price, or a positive area give no row.
-    ``page_urls`` maps page_id to the page URL (for the site prefix).
+    ``records`` come from :func:`embedded_records`; their page number is kept.
     """
     built, total = _number_field("mareac"), _number_field("marea")
     area = F.when(built.isNotNull() & (built > 0), built).otherwise(total)
     price = _number_field("mvalorventa")
     stratum = _number_field("estrato")
     elevator = F.lower(_featured_field("ascensor"))
-    df = records.join(page_urls.select("page_id", "url"), "page_id").select(
-        "page_id", "crawl_id", "pos", "zone", "url", "record",
+    df = records.select(
+        "page_id", "crawl_id", "page_no", "pos", "zone", "url", "record",
         _string_field("link").alias("_link"), price.alias("_price"), area.alias("_area"),
     )
     df = df.where((F.col("_link") != "") & F.col("_price").isNotNull() & F.col("_area").isNotNull() & (F.col("_area") > 0))
     return df.select(
-        "page_id", "crawl_id", "pos",
+        "page_id", "crawl_id", "page_no", "pos",
         F.concat(site_of(F.col("url")), F.col("_link")).alias("link"),
         _string_field("title").alias("title"),
-        F.col("_price").cast("bigint").cast("string").alias("price"),
+        F.substring_index(_number_text("mvalorventa"), ".", 1).alias("price"),
         _string_field("mnrocuartos").alias("bedrooms"),
         _string_field("mnrobanos").alias("bathrooms"),
         F.concat(general_number(F.col("_area")), F.lit(" m2")).alias("area"),
@@ -275,24 +279,26 @@ def union_sources(crawl_pages: DataFrame, search_urls: DataFrame) -> DataFrame:
 
     Order: run_date; all portal-A rows before portal-B rows; portal A by
     crawl, then the page and position where the link was first seen;
-    portal B by crawl, then record position. The order is made by one global
-    sort (range-partitioned across tasks) and ids that grow along it.
+    portal B by crawl, then record position. A row's number is made of its
+    run date and its place in that day, so it doesn't change when days are
+    collected apart or again.
     """
     a = portal_a_ordered(crawl_pages).select(
         "crawl_id", *schemas.RAW_FIELDS,
         F.lit("portal_a").alias("source"), F.lit(0).alias("_src"),
         F.col("page_no").cast("long").alias("_k1"), F.col("pos").cast("long").alias("_k2"),
     )
-    records = explode_embedded_records(crawl_pages)
-    pages = crawl_pages.select("page_id", "url", "page_no")
-    b = embedded_listings(records, pages).join(pages.select("page_id", "page_no"), "page_id").select(
+    b = embedded_listings(embedded_records(crawl_pages)).select(
         "crawl_id", *schemas.RAW_FIELDS,
         F.lit("portal_b").alias("source"), F.lit(1).alias("_src"),
         (F.coalesce(F.col("page_no").cast("long"), F.lit(0)) * F.lit(1 << 31) + F.col("page_id") % F.lit(1 << 31)).alias("_k1"),
         F.col("pos").cast("long").alias("_k2"),
     )
-    both = a.unionByName(b).join(crawl_dates(crawl_pages), "crawl_id")
-    ordered = both.orderBy("run_date", "_src", "crawl_id", "_k1", "_k2")
-    return ordered.withColumn("ingest_order", F.monotonically_increasing_id()).select(
-        "run_date", "source", "crawl_id", *schemas.RAW_FIELDS, "ingest_order"
-    )
+    both = materialize(a.unionByName(b).join(crawl_dates(crawl_pages), "crawl_id"), "raw_rows")
+    crawl = ["run_date", "_src", "crawl_id"]
+    earlier = Window.partitionBy("run_date").orderBy("_src", "crawl_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = both.groupBy(*crawl).agg(F.count(F.lit(1)).alias("_n")).select(*crawl, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*crawl).orderBy("_k1", "_k2"))
+    day = F.shiftleft(F.unix_date("run_date").cast("bigint"), 40)
+    return both.withColumn("_place", place).join(before, crawl).select(
+        "run_date", "source", "crawl_id", *schemas.RAW_FIELDS, (day + F.col("_before") + F.col("_place")).alias("ingest_order"))

@@ -14,7 +14,7 @@ from tasador import config
 
 def merge_sorted(history: DataFrame, new_links: DataFrame, committed: DataFrame, cap: int = config.HISTORY_CAP) -> DataFrame:
     """Digest history after one batch: if committed, add its links, keep the
-    ``cap`` greatest distinct links in code point order.
+    ``cap`` greatest distinct links in code point order; else its distinct links.
 
     ``history`` and ``new_links`` hold ``link``; ``committed`` is a one-row
     frame with a boolean ``committed`` (no row means not committed).
@@ -22,7 +22,9 @@ def merge_sorted(history: DataFrame, new_links: DataFrame, committed: DataFrame,
     gate = committed.where(F.col("committed")).select(F.lit(1).alias("_gate")).limit(1)
     gated = new_links.select("link", F.lit(1).alias("_gate")).join(gate, "_gate", "left_semi").drop("_gate")
     merged = history.select("link").unionByName(gated).where(F.col("link").isNotNull()).distinct()
-    return merged.orderBy(F.col("link").desc()).limit(cap)
+    kept = merged.orderBy(F.col("link").desc()).limit(cap).withColumn("_gate", F.lit(1))
+    unchanged = history.select("link", F.lit(1).alias("_gate")).where(F.col("link").isNotNull()).distinct()
+    return kept.join(gate, "_gate", "left_semi").unionByName(unchanged.join(gate, "_gate", "left_anti")).drop("_gate")
 
 
 def append_fifo(history: DataFrame, pending: DataFrame, cap: int = config.HISTORY_CAP) -> DataFrame:

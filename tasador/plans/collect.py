@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tasador import schemas
 from tasador.operators import clean, extract
+from tasador.sources import files
 
 
 def portal_pages(crawl_pages: DataFrame, search_urls: DataFrame) -> DataFrame:
@@ -46,16 +47,10 @@ def collect_clean_listings(
     raw = raw_rows(crawl_pages, search_urls)
     days = extract.crawl_dates(crawl_pages).select("run_date").distinct()
     raw_path = f"{root}/raw_extracted"
-    raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(raw_path)
-    stored_raw = spark.read.schema(schemas.RAW_EXTRACTED).parquet(raw_path).join(days, "run_date", "left_semi")
+    stored_raw = files.publish_days(raw, days, raw_path)
     cleaned = clean_from_raw(stored_raw)
     clean_path = f"{root}/clean_listings"
-    cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(clean_path)
-    return read_clean(spark, clean_path).join(days, "run_date", "left_semi")
-
-
-def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.CLEAN_LISTINGS).parquet(path).select(*schemas.CLEAN_COLUMNS)
+    return files.publish_days(cleaned, days, clean_path).select(*schemas.CLEAN_COLUMNS)
 
 
 LISTING_TABLE_COLUMNS = ("first_run_date", *schemas.CLEAN_COLUMNS[1:])
@@ -86,14 +81,15 @@ def merge_day(spark: SparkSession, table_path: str, day: DataFrame) -> DataFrame
 
 
 def latest_snapshot(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, int]:
-    """Rows and number of the greatest ``version=`` snapshot (None, 0 if none)."""
+    """Rows and number of the greatest complete ``version=`` snapshot (None, 0 if none)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return None, 0
     versions = sorted(
-        s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory() and s.getPath().getName().startswith("version=")
+        s.getPath().getName() for s in fs.listStatus(root)
+        if s.getPath().getName().startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
     )
     if not versions:
         return None, 0

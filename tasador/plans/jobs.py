@@ -325,7 +325,7 @@ def explode_embedded_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedded_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw listing rows of the embedded-records portal."""
     pages = read_table(spark, data_dir, "crawl_pages")
-    return extract.embedded_listings(extract.explode_embedded_records(pages), pages)
+    return extract.embedded_listings(extract.embedded_records(pages)).drop("page_no")
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,7 +389,8 @@ def sink_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     clean_rows = clean_listings_of(spark, data_dir)
     files.write_listings_csv(clean_rows, path)
     schema = StructType([f for f in schemas.CLEAN_LISTINGS.fields if f.name != "run_date"] + [schemas.CLEAN_LISTINGS["run_date"]])
-    return files.read_listings_csv(spark, path, schema).select(*schemas.CLEAN_COLUMNS)
+    return files.read_listings_csv(spark, path, schema).select(*schemas.CLEAN_COLUMNS).join(
+        clean_rows.select("run_date").distinct(), "run_date", "left_semi")
 
 
 def sink_records_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def test_report_and_criteria(spark):
     candidates = valuation.flip_opportunities(clean)
     report = digest.top_k_report(candidates, clean).first()
     assert report["candidate_count"] == 1 and report["shown_links"] == ["https://example.com/oportunidad"]
-    for label in ("*Criterios:*", "Ascensor:", "Administración:", "Buena vista:", "$280.000.000", "70 m²", "25.9%"):
+    for label in ("A favor: zona buscada\n", "Sin datos: garaje, ", "$280.000.000", "70 m²", "25.9%", "https://example.com/oportunidad"):
         assert label in report["report"]
     empty = digest.top_k_report(candidates.where(F.lit(False)), clean).first()
     assert empty["report"] == "" and empty["candidate_count"] == 0 and empty["shown_links"] == []

@@ -87,9 +87,9 @@ def test_embedded_records(spark):
     url = "https://m2.example/apartamento/venta/bogota/chapinero/?search=form"
     pages = _pages(spark, [(1, 9, 2, "embedded", 1, url, T, 200, EMBEDDED),
                            (2, 9, 2, "embedded", 1, url, T, 200, "<html>no marker</html>")])
-    records = extract.explode_embedded_records(pages)
+    records = extract.embedded_records(pages)
     assert records.count() == 3
-    out = {r["title"]: r for r in extract.embedded_listings(records, pages).collect()}
+    out = {r["title"]: r for r in extract.embedded_listings(records).collect()}
     assert set(out) == {"Primero", "Segundo"}
     first = out["Primero"]
     assert first["link"] == "https://m2.example/uno" and first["area"] == "46.9 m2"
