@@ -155,10 +155,11 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The rows of ``docs`` that the mix takes, with ``mix_copies``, the times that each is to be read.
 
-    Exact repeats of a row come as one row that carries their copies.
+    Exact repeats of a row come as one row that carries their copies. Texts
+    without words are left out.
     """
-    taken = (mix_sources(docs).groupBy("doc_id", "text_hash").agg(F.sum("copies").alias("mix_copies"))
-             .filter("mix_copies > 0").withColumnRenamed("doc_id", "taken_id"))
+    taken = (mix_sources(docs).groupBy("doc_id", "text_hash").agg(F.sum("copies").alias("mix_copies"), F.sum("taken").alias("words"))
+             .filter("words > 0").withColumnRenamed("doc_id", "taken_id"))
     once = docs.dropDuplicates(["doc_id", "text"])
     return once.join(taken, once["doc_id"].eqNullSafe(taken["taken_id"]) & (F.xxhash64(once["text"]) == taken["text_hash"])
                      ).select(*(once[c] for c in docs.columns), taken["mix_copies"])
