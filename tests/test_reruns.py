@@ -1,5 +1,8 @@
 """A run replaces all its days, also those that now have no rows."""
 import datetime as dt
+import json
+import os
+import random
 
 from fixtures import six_listing_market
 from pyspark.sql import functions as F
@@ -56,8 +59,20 @@ def test_uncommitted_history_is_not_cut(spark):
     assert sorted(r.link for r in history.merge_sorted(links("a", "b", "c", "c"), links("d"), no, cap=2).collect()) == ["a", "b", "c"]
 
 
+def test_alert_replay_equals_a_full_replay(spark):
+    rng = random.Random(1)
+    for cap, start in ((3, ["a", "b", "c", "d", "e"]), (5, []), (1, ["a"])):
+        days = [rng.sample(["", *"abcdefghijklmnopqrstuvwxyz"], 20) for _ in range(6)]
+        expected = list(start)
+        for day in days:
+            expected = (expected + [link for link in day if link and link not in expected])[-cap:]
+        rows = [(dt.date(2026, 1, 1 + d), rank, link) for d, day in enumerate(days) for rank, link in enumerate(day, 1)]
+        state = spark.createDataFrame([(1, "alert_history", dt.datetime(2026, 1, 1), json.dumps(start))], schemas.STATE_DOCS)
+        found = flip.alert_history_replay(spark.createDataFrame(rows, "run_date date, rank int, link string"), state, cap)
+        assert [r.link for r in found.orderBy("position").collect()] == expected
+
+
 def test_an_aborted_merge_does_not_block_the_next(spark, scratch_dir):
-    import os
     os.makedirs(f"{scratch_dir}/table/version=00000001")
     assert collect.merge_day(spark, f"{scratch_dir}/table", six_listing_market(spark)).count() == 6
 
