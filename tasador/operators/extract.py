@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador import config, schemas
-from tasador.functions.html import page_parts
+from tasador.functions.html import page_parts, spread
 from tasador.sources.tables import materialize
 
 # Scheme and authority of a URL, e.g. ``https://host.example``.
@@ -45,7 +45,7 @@ def page_frontier(search_urls: DataFrame, suffix: str = config.PAGE_SUFFIX) -> D
 
 def card_hrefs(crawl_pages: DataFrame) -> DataFrame:
     """Card hrefs of every fetched result page (one parse per page)."""
-    pages = crawl_pages.where((F.col("page_kind") == "results") & F.col("html").isNotNull())
+    pages = spread(crawl_pages.where((F.col("page_kind") == "results") & F.col("html").isNotNull()))
     return pages.select("page_id", "crawl_id", "page_no", "url", page_parts(F.col("html"))["card_hrefs"].alias("hrefs"))
 
 
@@ -94,9 +94,9 @@ def first_seen_links(crawl_pages: DataFrame, cards: DataFrame | None = None) ->
 def parsed_details(crawl_pages: DataFrame, first_seen: DataFrame) -> DataFrame:
     """First-seen links joined to their parsed detail page of the same crawl.
 
-    Pages are parsed where they are read, so only the parsed fields are moved.
+    Pages are parsed before the join, so only the parsed fields take part in it.
     """
-    pages = crawl_pages.where((F.col("page_kind") == "detail") & F.col("html").isNotNull())
+    pages = spread(crawl_pages.where((F.col("page_kind") == "detail") & F.col("html").isNotNull()))
     parsed = pages.select("crawl_id", F.col("url").alias("link"), "page_id", page_parts(F.col("html"), TEXT_PHRASES).alias("p"))
     details = parsed.groupBy("crawl_id", "link").agg(F.min_by("p", "page_id").alias("p"))
     joined = first_seen.join(details, ["crawl_id", "link"])
