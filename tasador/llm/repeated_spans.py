@@ -7,7 +7,8 @@ only where anchors meet. Runs of windows with one anchor are handled together:
 - an anchor's gram that occurs once in the corpus clears all windows of its run;
 - one that always has the same surroundings marks all of them as repeated;
 - only where surroundings differ, as at the ends of shared passages and around
-  edits, are these brought together and compared window by window.
+  edits, are these brought together. A run-compressed Burrows-Wheeler transform
+  of them, sampled at the ends of its runs, gives each byte's longest match.
 """
 from __future__ import annotations
 
@@ -25,9 +26,9 @@ from tasador.sources.tables import materialize, read_table
 SPAN_BYTES = 200
 GRAM_BYTES = 32
 #: Surroundings compared at a time hold so many bytes, unless one anchor has more.
-COMPARED_BYTES = 4 << 20
+COMPARED_BYTES = 1 << 20
 
-_BYTES = np.random.default_rng(98).integers(1, 2**63, 256, dtype=np.uint64)
+_BYTES = np.random.default_rng(98).integers(1, 2**63, 257, dtype=np.uint64)
 #: Bits of a gram's rank that hold its place, so that the leftmost of equal grams is the smallest.
 _PLACE_BITS = np.uint64(28)
 _ANCHOR = {"gram": pa.int64(), "surroundings": pa.int64(), "first": pa.int32(), "last": pa.int32()}
@@ -103,16 +104,68 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _repeated_windows(waiting)
 
 
+def _suffix_order(symbols: np.ndarray) -> np.ndarray:
+    """Starts of all suffixes of ``symbols`` (below 512), sorted: ranks of twice the length follow from pairs of ranks."""
+    count, width = len(symbols), 7
+    padded, key = np.append(symbols, np.zeros(width, np.int64)), np.zeros(count, np.int64)
+    for place in range(width):
+        key = key << 9 | padded[place:place + count]
+    while True:
+        order = np.argsort(key)
+        key = key[order]
+        ranks = np.cumsum(np.append(True, key[1:] != key[:-1]))
+        if ranks[-1] == count:
+            return order
+        rank = np.zeros(count + width, np.int64)
+        rank[order] = ranks
+        key = rank[:count] * (count + 1) + rank[width:]
+        width *= 2
+
+
+def match_ends(pieces: list[bytes]) -> np.ndarray:
+    """For each byte of the pieces, each followed by a separator, where the longest match that starts there and also elsewhere ends.
+
+    The index is the Burrows-Wheeler transform's runs. Inside a run, the
+    neighbour of a suffix in sorted order is the one of the suffix before it in
+    the text, moved by a byte, so the match ends where it did. Matches are
+    measured at the ends of runs, and where pieces start, and streamed from there.
+    """
+    lengths = np.array([len(p) + 1 for p in pieces])
+    piece_starts = np.cumsum(lengths) - lengths
+    data = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)
+    symbols = data.astype(np.int64) + 1
+    symbols[piece_starts + lengths - 1] = 0
+    order = _suffix_order(symbols)
+    before = symbols[order - 1]
+    cut = before[1:] != before[:-1]
+    sampled = np.zeros(len(order), bool)
+    sampled[piece_starts] = True
+    sampled = sampled[order]
+    span, ends = _hasher(symbols), np.zeros(len(order), np.int64)
+    for sample, side in ((np.append(True, cut), -1), (np.append(cut, True), 1)):
+        at = np.flatnonzero(sample | sampled)
+        here, there = order[at], order[(at + side) % len(order)]
+        # The first and the last suffix have a neighbour on one side only.
+        lone = (at + side < 0) | (at + side >= len(order))
+        same, step = np.zeros(len(at), np.int64), 1 << int(lengths.max()).bit_length()
+        while step:
+            longer = same + step
+            fits = np.flatnonzero(~lone & (np.maximum(here, there) + longer <= len(order)))
+            fits = fits[span(here[fits] + same[fits], here[fits] + longer[fits]) == span(there[fits] + same[fits], there[fits] + longer[fits])]
+            same[fits] = longer[fits]
+            step >>= 1
+        in_text = np.argsort(here)
+        ends = np.maximum(ends, np.repeat((here + same)[in_text], np.diff(np.append(here[in_text], len(order)))))
+    return ends
+
+
 def _repeated_windows(pieces: list[tuple]) -> pa.RecordBatch:
     lengths = np.array([len(p[3]) for p in pieces])
-    ends = np.cumsum(lengths)
     windows = lengths - SPAN_BYTES + 1
     offset = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-    starts = np.repeat(ends - lengths, windows) + offset
-    hashes = _hasher(np.frombuffer(b"".join(p[3] for p in pieces), np.uint8))(starts, starts + SPAN_BYTES)
-    _, group, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    starts = np.repeat(np.cumsum(lengths + 1) - lengths - 1, windows) + offset
     piece = np.repeat(np.arange(len(pieces)), windows)
-    again = (times[group] > 1) | (np.array([p[2] for p in pieces]) > 1)[piece]
+    again = (match_ends([p[3] for p in pieces])[starts] >= starts + SPAN_BYTES) | (np.array([p[2] for p in pieces]) > 1)[piece]
     # Runs of repeated windows within a piece.
     edge = np.append(True, piece[1:] != piece[:-1])
     begins = np.flatnonzero(again & (edge | ~np.append(False, again[:-1])))

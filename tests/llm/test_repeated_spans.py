@@ -3,7 +3,7 @@ import os
 import random
 from collections import Counter
 
-from tasador.llm.repeated_spans import remove_repeats, unrepeated_documents
+from tasador.llm.repeated_spans import match_ends, remove_repeats, unrepeated_documents
 
 
 def expected(texts):
@@ -43,3 +43,17 @@ def test_odd_texts(spark):
     found = [tuple(r) for r in remove_repeats(docs).drop("kept").collect()]
     assert sorted(found) == sorted((i // 2, *e) for i, e in enumerate(expected(texts)))
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_longest_matches():
+    rng = random.Random(1)
+    for _ in range(200):
+        letters = [0, 97, 255][:rng.randint(1, 3)]
+        pieces = [bytes(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(rng.randint(1, 7))]
+        seen = Counter(p[i:j] for p in pieces for i in range(len(p)) for j in range(i + 1, len(p) + 1))
+        ends, start = match_ends(pieces), 0
+        for piece in pieces:
+            for i in range(len(piece)):
+                longest = max((n for n in range(len(piece) - i + 1) if n == 0 or seen[piece[i:i + n]] > 1))
+                assert min(ends[start + i] - start - i, len(piece) - i) == longest
+            start += len(piece) + 1
