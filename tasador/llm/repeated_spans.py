@@ -110,20 +110,29 @@ def _suffix_order(symbols: np.ndarray) -> np.ndarray:
     padded, key = np.append(symbols, np.zeros(width, np.int64)), np.zeros(count, np.int64)
     for place in range(width):
         key = key << 9 | padded[place:place + count]
+    order = np.argsort(key)
+    key, bits = key[order], count.bit_length()
     while True:
-        order = np.argsort(key)
-        key = key[order]
         ranks = np.cumsum(np.append(True, key[1:] != key[:-1]))
         if ranks[-1] == count:
             return order
         rank = np.zeros(count + width, np.int64)
         rank[order] = ranks
-        key = rank[:count] * (count + 1) + rank[width:]
+        key = rank[:count] << bits | rank[width:]
+        if 3 * bits < 64:
+            # Sorting numbers that carry their place is several times faster than sorting places.
+            key = np.sort(key << bits | np.arange(count))
+            order, key = key & (1 << bits) - 1, key >> bits
+        else:
+            order = np.argsort(key)
+            key = key[order]
         width *= 2
 
 
-def match_ends(pieces: list[bytes]) -> np.ndarray:
-    """For each byte of the pieces, each followed by a separator, where the longest match that starts there and also elsewhere ends.
+def match_ends(pieces: list[bytes], least: int = SPAN_BYTES) -> np.ndarray:
+    """For each byte of the pieces, each followed by a separator, where the longest string that starts there and also elsewhere ends.
+
+    Strings of under ``least`` bytes may be left out.
 
     The index is the Burrows-Wheeler transform's runs. Inside a run, the
     neighbour of a suffix in sorted order is the one of the suffix before it in
@@ -144,18 +153,23 @@ def match_ends(pieces: list[bytes]) -> np.ndarray:
     span, ends = _hasher(symbols), np.zeros(len(order), np.int64)
     for sample, side in ((np.append(True, cut), -1), (np.append(cut, True), 1)):
         at = np.flatnonzero(sample | sampled)
-        here, there = order[at], order[(at + side) % len(order)]
         # The first and the last suffix have a neighbour on one side only.
-        lone = (at + side < 0) | (at + side >= len(order))
+        at = at[(at + side >= 0) & (at + side < len(order))]
+        here, there = order[at], order[at + side]
+        long = np.flatnonzero(np.maximum(here, there) + least <= len(order))
+        long = long[span(here[long], here[long] + least) == span(there[long], there[long] + least)]
         same, step = np.zeros(len(at), np.int64), 1 << int(lengths.max()).bit_length()
+        same[long] = least
         while step:
-            longer = same + step
-            fits = np.flatnonzero(~lone & (np.maximum(here, there) + longer <= len(order)))
-            fits = fits[span(here[fits] + same[fits], here[fits] + longer[fits]) == span(there[fits] + same[fits], there[fits] + longer[fits])]
-            same[fits] = longer[fits]
+            longer = same[long] + step
+            one, other = here[long], there[long]
+            fits = np.flatnonzero(np.maximum(one, other) + longer <= len(order))
+            fits = fits[span(one[fits], one[fits] + longer[fits]) == span(other[fits], other[fits] + longer[fits])]
+            same[long[fits]] = longer[fits]
             step >>= 1
         in_text = np.argsort(here)
-        ends = np.maximum(ends, np.repeat((here + same)[in_text], np.diff(np.append(here[in_text], len(order)))))
+        here, reach = here[in_text], (here + same)[in_text]
+        ends[here[0]:] = np.maximum(ends[here[0]:], np.repeat(reach, np.diff(np.append(here, len(order)))))
     return ends
 
 

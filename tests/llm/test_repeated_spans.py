@@ -51,7 +51,7 @@ def test_longest_matches():
         letters = [0, 97, 255][:rng.randint(1, 3)]
         pieces = [bytes(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(rng.randint(1, 7))]
         seen = Counter(p[i:j] for p in pieces for i in range(len(p)) for j in range(i + 1, len(p) + 1))
-        ends, start = match_ends(pieces), 0
+        ends, start = match_ends(pieces, least=1), 0
         for piece in pieces:
             for i in range(len(piece)):
                 longest = max((n for n in range(len(piece) - i + 1) if n == 0 or seen[piece[i:i + n]] > 1))
