@@ -4,17 +4,14 @@ Each run_date is its own market. A listing's comparables are the other
 listings of the same day and locality whose area lies within 70-130% of its
 own (the band is relative to the subject, so it is not symmetric).
 
-The comparables job is a band join. A plain self-join would pair every row
-with every row of its market; instead:
-
-* the subject side is the **distinct** (market, area) keys, since a band
-  depends only on them, and the pool side is the distinct
-  (market, area, price_m2) values with their multiplicity;
-* the band condition becomes an equi-join on (market, log-area bin) plus
-  the exact band test, so a large market is spread over many bins and tasks
-  instead of landing in one join partition;
-* per subject key, the band's price histogram is accumulated in price order
-  and only the values at the few middle ranks are kept;
+A plain self-join would pair every row with every row of its market. Instead,
+each distinct area's band median is found by rank, through slices of the price:
+
+* running counts over area, per market and price slice, give the number of
+  rows in any band as the difference of two running counts, so the work grows
+  with areas times slices;
+* only the slice that holds a band's middle ranks is divided further, and only
+  the few rows of its last, very narrow slice are looked at one by one;
 * each listing then removes its own price from its band arithmetically: the
   j-th smallest comparable is the band's j-th value if that is below the
   listing's own price, else the band's (j+1)-th.
@@ -38,6 +35,8 @@ MARKET_KEYS = ("run_date", "locality")
 # Log-area bins per band width: more bins spread a hot market wider at the
 # cost of exploding each subject key over more bins.
 BINS_PER_BAND = 8
+# Price slices per doubling of the price, level by level; each count divides the next.
+SLICES_PER_OCTAVE = (4, 128)
 
 
 def _band_bins(area: Column, lo: float, hi: float, width: float) -> Column:
@@ -64,6 +63,48 @@ def _band_pairs(subjects: DataFrame, pool: DataFrame, band=config.AREA_BAND) ->
     )
 
 
+def _middle_slices(bands: DataFrame, pool: DataFrame, band) -> DataFrame:
+    """The price slices that hold the middle ranks of each band.
+
+    ``bands`` has one row per area and slice to divide: ``_slice``, the rows of
+    the band ``_below`` it and the band's size ``m`` (NULL if not known yet).
+    ``pool`` has each price's ``_parent`` and its own, narrower ``_slice``.
+    Returns rows like ``bands``, for the narrower slices.
+    """
+    lo, hi = band
+    slices = [*MARKET_KEYS, "_parent", "_slice"]
+    counts = pool.groupBy(*slices, "b_area").agg(F.sum("_n").alias("_n"))
+    # A band's lower bound is counted before rows of that area, its upper bound after them.
+    bound = F.explode(F.array(
+        F.struct((F.col("a_area") * lo).alias("at"), F.lit(-1).alias("side")),
+        F.struct((F.col("a_area") * hi).alias("at"), F.lit(1).alias("side")),
+    ))
+    bounds = bands.withColumnRenamed("_slice", "_parent").join(pool.select(*slices).distinct(), [*MARKET_KEYS, "_parent"])
+    bounds = bounds.withColumn("_bound", bound).select(
+        *slices, "a_area", "_below", "m", F.col("_bound.at").alias("_at"), F.col("_bound.side").alias("_side"),
+        F.lit(0).cast("bigint").alias("_n"),
+    )
+    marks = counts.select(*slices, F.col("b_area").alias("_at"), F.lit(0).alias("_side"), "_n").unionByName(
+        bounds, allowMissingColumns=True
+    )
+    over_area = Window.partitionBy(*slices).orderBy("_at", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = (
+        marks.withColumn("_n", F.sum("_n").over(over_area)).where(F.col("_side") != 0)
+        .groupBy(*slices, "a_area", "_below", "m").agg(F.sum(F.col("_side") * F.col("_n")).alias("_n"))
+        .where(F.col("_n") > 0)
+    )
+    by_band = Window.partitionBy(*MARKET_KEYS, "a_area", "_parent")
+    running = by_band.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = inside.withColumn("_upto", F.col("_below") + F.sum("_n").over(running)).withColumn(
+        "m", F.coalesce("m", F.sum("_n").over(by_band))
+    )
+    m = F.col("m")
+    near_middle = (F.col("_upto") >= F.floor(m / 2)) & (F.col("_upto") - F.col("_n") < F.floor((m - 1) / 2) + 2)
+    return inside.where(near_middle).select(
+        *MARKET_KEYS, "a_area", "_slice", (F.col("_upto") - F.col("_n")).alias("_below"), "m"
+    )
+
+
 def comparable_bands(market: DataFrame, subjects: DataFrame | None = None, band=config.AREA_BAND) -> DataFrame:
     """Per (run_date, locality, area_m2): band size ``m`` and its middle values.
 
@@ -73,15 +114,26 @@ def comparable_bands(market: DataFrame, subjects: DataFrame | None = None, band=
     without itself. ``subjects`` (default: the market) limits the keys
     valued; the pool is always the whole market.
     """
+    lo, hi = band
     pool = market.groupBy(*MARKET_KEYS, F.col("area_m2").alias("b_area"), "price_m2").agg(
         F.count(F.lit(1)).alias("_n")
+    ).withColumn("_slice", F.lit(0).cast("bigint"))
+    keys = (subjects if subjects is not None else market).select(*MARKET_KEYS, F.col("area_m2").alias("a_area")).distinct()
+    bands = keys.withColumns({"_slice": F.lit(0).cast("bigint"), "_below": F.lit(0).cast("bigint"), "m": F.lit(None).cast("bigint")})
+    for per_octave in SLICES_PER_OCTAVE:
+        pool = pool.withColumnsRenamed({"_slice": "_parent"}).withColumn(
+            "_slice", F.floor(F.log2("price_m2") * per_octave)
+        )
+        bands = _middle_slices(bands, pool, band)
+        pool = pool.drop("_parent")
+    inside = bands.join(pool, [*MARKET_KEYS, "_slice"]).where(
+        (F.col("b_area") >= F.col("a_area") * lo) & (F.col("b_area") <= F.col("a_area") * hi)
     )
-    keys = (subjects if subjects is not None else market).select(*MARKET_KEYS, "area_m2").distinct()
-    pairs = _band_pairs(keys, pool, band)
-    hist = pairs.groupBy(*MARKET_KEYS, "a_area", "price_m2").agg(F.sum("_n").alias("_n"))
-    by_key = Window.partitionBy(*MARKET_KEYS, "a_area")
-    running = by_key.orderBy("price_m2").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_cum", F.sum("_n").over(running)).withColumn("m", F.sum("_n").over(by_key))
+    hist = inside.groupBy(*MARKET_KEYS, "a_area", "_slice", "_below", "m", "price_m2").agg(F.sum("_n").alias("_n"))
+    running = Window.partitionBy(*MARKET_KEYS, "a_area", "_slice").orderBy("price_m2").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    hist = hist.withColumn("_cum", F.col("_below") + F.sum("_n").over(running))
     m = F.col("m")
     ranks = {
         "s_lo": F.floor(m / 2),
@@ -94,10 +146,8 @@ def comparable_bands(market: DataFrame, subjects: DataFrame | None = None, band=
         covers = (F.col("_cum") - F.col("_n") < rank) & (rank <= F.col("_cum"))
         return F.max(F.when(covers, F.col("price_m2")))
 
-    near_middle = (F.col("_cum") >= F.floor(m / 2)) & (F.col("_cum") - F.col("_n") < F.floor((m - 1) / 2) + 2)
     return (
-        hist.where(near_middle)
-        .groupBy(*MARKET_KEYS, "a_area")
+        hist.groupBy(*MARKET_KEYS, "a_area")
         .agg(F.first("m").alias("m"), *[at(r).alias(name) for name, r in ranks.items()])
         .withColumnRenamed("a_area", "area_m2")
     )
