@@ -1,5 +1,7 @@
 import datetime as dt
+import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +116,17 @@ def test_history_fifo_cap_and_idempotence(spark):
     roomy = history.append_fifo(hist, pending, cap=10)
     again = history.append_fifo(roomy.withColumnRenamed("position", "pos"), pending, cap=10)
     assert [r["link"] for r in again.orderBy("position").collect()] == ["b", "c", "d", "a"]
+
+
+def test_message_numbers_equal_a_card_by_card_walk():
+    rng = random.Random(5)
+    for _ in range(300):
+        header, lengths = rng.choice([0, 3, 20, 45]), [rng.randint(1, 50) for _ in range(rng.randint(1, 30))]
+        current, number, expected = header, 1, []
+        for length in lengths:
+            together = current + 2 + length if current else length
+            number += together > 40 and current > 0
+            current = length if together > 40 else together
+            expected.append(number)
+        batch = pd.DataFrame({"batch_id": "b", "rank": range(1, len(lengths) + 1), "header_len": header, "card_len": lengths})
+        assert digest._pack_lengths(40)(batch)["msg_no"].tolist() == expected
