@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -116,9 +116,21 @@ def text_blocks(html: str) -> list[Block]:
 
 
 def features(blocks: Sequence[Block]) -> list[tuple[int, ...]]:
-    """Per block the columns of the labelled table, without the label."""
-    around = [(0, 0), *((b.words, b.links) for b in blocks), (0, 0)]
-    return [(*around[i + 1], *around[i], *around[i + 2], int(b.article), int(b.furniture)) for i, b in enumerate(blocks)]
+    """Per block the columns of the labelled table, without the label.
+
+    Neighbours are the nearest blocks outside page furniture, so that a menu
+    right before a heading does not count against it.
+    """
+    def neighbours(order: Iterable[int]) -> dict[int, tuple[int, int]]:
+        near, last = {}, (0, 0)
+        for i in order:
+            near[i] = last
+            if not blocks[i].furniture:
+                last = blocks[i].words, blocks[i].links
+        return near
+
+    before, after = neighbours(range(len(blocks))), neighbours(reversed(range(len(blocks))))
+    return [(b.words, b.links, *before[i], *after[i], int(b.article), int(b.furniture)) for i, b in enumerate(blocks)]
 
 
 def train_tree(rows: list[tuple[int, ...]], labels: list[int]):

@@ -37,6 +37,17 @@ def test_odd_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div>{}</div>"])
+def test_text_next_to_links_is_kept(around):
+    menu = "<ul><li><a href=/a>Home</a><li><a href=/b>All news</a></ul>"
+    linked = "<a href=/c>two words</a> "
+    blocks = ["Title", LONG, linked + LONG[:150], "One.", linked * 3 + LONG, LONG, linked + LONG[:90], "The last words."]
+    inside = "".join(f"<p>{block}</p>" for block in blocks)
+    text = "\n\n".join(re.sub("<[^>]*>", "", block).strip() for block in blocks)
+    for nav, related in ((f"<nav>{menu}</nav>", f"<footer>{menu}</footer>"), (menu, menu)):
+        assert main_text(nav + around.format(inside) + related) == text
+
+
 def test_repeated_rows_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (1, "u", None, "x")], "page_id long, url string, html string, text string")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "u", "", 0)] * 2
