@@ -32,6 +32,9 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "
          "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar",
          "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sidebar", "signup", "social",
          "sponsor", "sponsored", "subscribe", "widget"}
+#: In a class, id or role, what follows such a word (has-sidebar), or goes with such a state (menu-open, sidebar-layout), tells a page's layout.
+LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no|not|hide|show)(?![a-z]).*")
+STATES = {"layout", "open", "opened", "closed", "collapsed", "expanded", "enabled", "disabled"}
 PAGE_ELEMENTS = {"html", "body", "main", "article"}
 
 
@@ -44,6 +47,13 @@ class Block:
     furniture: bool
 
 
+def _marks(attrs: dict[str, str | None]) -> set[str]:
+    """The words of ``MARKS`` that name what an element is."""
+    names = " ".join(attrs.get(a) or "" for a in ("class", "id", "role")).lower().split()
+    words = (set(re.findall("[a-z]+", LAYOUT.sub("", name))) for name in names)
+    return {word for name in words if not name & STATES for word in name & MARKS}
+
+
 class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -66,10 +76,9 @@ class _Blocks(HTMLParser):
             return "unseen"
         if tag in {"article", "main"}:
             return "article"
-        marks = set(re.findall(r"[a-z]+", " ".join(attrs.get(a) or "" for a in ("class", "id", "role")).lower()))
         # An article's own header holds its heading.
         own_header = tag == "header" and any(kind == "article" for _, kind in self.open)
-        if tag in FURNITURE and not own_header or tag not in PAGE_ELEMENTS and marks & MARKS and not own_header:
+        if tag in FURNITURE and not own_header or tag not in PAGE_ELEMENTS and not own_header and _marks(attrs):
             return "furniture"
         return "link" if tag == "a" else ""
 
@@ -82,6 +91,9 @@ class _Blocks(HTMLParser):
             kind = self._kind(tag, dict(attrs))
             if kind in ("furniture", "unseen"):
                 self._finish()
+            if tag == "main":
+                # What holds the main part of a page is no furniture, whatever its name.
+                self.open = [(name, "" if of == "furniture" else of) for name, of in self.open]
             self.open.append((tag, kind))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

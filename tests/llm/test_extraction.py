@@ -48,6 +48,22 @@ def test_text_next_to_links_is_kept(around):
         assert main_text(nav + around.format(inside) + related) == text
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='content has-sidebar'", "div id=page class=with-header", "div class='no-comments page_without_ads'", "div class=menu-open",
+    "div class=sidebar-layout",
+])
+def test_layout_classes_are_no_furniture(wrapper):
+    assert main_text(f"<{wrapper}><article><p>{LONG}</p></article></div>") == LONG.strip()
+
+
+def test_main_part_is_no_furniture_but_comments_are():
+    comments = f"<div class='comments has-replies'><article><p>{LONG}</p></article></div>"
+    assert main_text(comments) == ""
+    assert main_text(f"<article><p>Text.</p></article>{comments}") == "Text."
+    assert main_text(f"<div><p>{LONG}</p></div><section id=comments-list><article><p>A comment.</p></article></section>") == LONG.strip()
+    assert main_text(f"<form><div class=header>Site</div><main><p>Text.</p>{comments}</main></form>") == "Text."
+
+
 def test_repeated_rows_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (1, "u", None, "x")], "page_id long, url string, html string, text string")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "u", "", 0)] * 2
