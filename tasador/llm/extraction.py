@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -27,6 +27,17 @@ FURNITURE = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Elements that end an open <p> where they start.
+ENDS_P = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption",
+          "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "listing", "main", "menu", "nav", "ol",
+          "p", "plaintext", "pre", "search", "section", "summary", "table", "ul", "xmp"}
+#: Elements that end open siblings where they start, and what they end.
+ENDS_SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}} | {
+    tag: ended for tags, ended in (
+        (("td", "th"), {"td", "th", "caption"}), (("tr",), {"tr", "td", "th", "caption"}),
+        (("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"})) for tag in tags}
+#: Elements that keep what starts inside from ending anything outside.
+SCOPES = {"html", "table", "template", "object", "applet", "marquee"}
 #: Words in an element's class, id or role that tell page furniture.
 MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
          "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar",
@@ -82,9 +93,30 @@ class _Blocks(HTMLParser):
             return "furniture"
         return "link" if tag == "a" else ""
 
+    def _end_open(self, ended: set[str], within: Callable[[str], bool]) -> None:
+        """End the outermost open element of those given, with all inside it, looking no further than ``within``."""
+        at = None
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in ended:
+                at = i
+            elif within(self.open[i][0]):
+                break
+        if at is not None:
+            del self.open[at:]
+
+    def _imply_ends(self, tag: str) -> None:
+        """End what is open but ends where ``tag`` starts, as HTML defines for left out end tags."""
+        if tag in ("li", "dt", "dd"):
+            self._end_open(ENDS_SIBLINGS[tag], lambda outer: outer not in INLINE and outer not in ("address", "div", "p"))
+        elif tag in ENDS_SIBLINGS:
+            self._end_open(ENDS_SIBLINGS[tag], SCOPES.__contains__)
+        if tag in ENDS_P:
+            self._end_open({"p"}, (SCOPES | {"td", "th", "caption", "button", "svg", "math"}).__contains__)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._finish()
+            self._imply_ends(tag)
         if tag == "br":
             self.parts.append(" ")
         if tag not in VOID:
@@ -189,7 +221,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     NULL and empty html, and pages of furniture only, give an empty text.
     Broken markup is read as browsers do: what is left open ends with the
-    element around it. Repeated rows are kept; other columns are ignored; an
+    element around it, or where the next paragraph, item, row or cell starts. Repeated rows are kept; other columns are ignored; an
     empty table gives no rows.
     """
     @F.pandas_udf("string")

@@ -64,6 +64,20 @@ def test_main_part_is_no_furniture_but_comments_are():
     assert main_text(f"<form><div class=header>Site</div><main><p>Text.</p>{comments}</main></form>") == "Text."
 
 
+@pytest.mark.parametrize(("inside", "text"), [
+    ("<p class=ad>Buy now<p>One</p><p>Two</p>", "One Two"),
+    ("<p class=ad>Buy now<div>One</div>Two", "One Two"),
+    ("<p class=ad>Buy <button><p>x</button>now<hr>One", "One"),
+    ("<ul><li class=ad>Buy now<div><b>here</b><li>One<ul><li class=ad>Buy<li>Two</ul>Three</ul>", "One Two Three"),
+    ("<ul><li class=ad>Buy now<ul><li>here</ul>now<li>One</ul>", "One"),
+    ("<dl><dt class=ad>Buy<dd>One<dd hidden>x<dt>Two</dl>", "One Two"),
+    ("<table><tr class=ad><td>Buy<td>now<tr><td class=ad>Buy<td>One<th hidden>x<td>Two</table>", "One Two"),
+    ("<table><tbody class=ad><tr><td>Buy<table><tr><td>here</table>now<tbody><tr><td>One</table>", "One"),
+])
+def test_left_out_end_tags(inside, text):
+    assert " ".join(main_text(f"<article>{inside}</article>").split()) == text
+
+
 def test_repeated_rows_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (1, "u", None, "x")], "page_id long, url string, html string, text string")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "u", "", 0)] * 2
