@@ -14,6 +14,7 @@ All links are confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from tasador.llm.words import SPACED, mixed, ngrams, text_chunks, words_of
 from tasador.sources.tables import materialize, read_table
 
 SHINGLE_WORDS = 5
-SIMILARITY_PERCENT = 85
-#: Sets at the similarity limit agree in fewer coordinates about once in a million pairs.
+#: Shared shingles, per cent of all of two documents, that link them: when grouping, and when making a training mix.
+SIMILARITY_PERCENT, MIX_SIMILARITY_PERCENT = 85, 80
+#: Sets that share 85% agree in fewer coordinates about once in 1.8 million pairs, sets that share 80% once in 30,000.
 COORDINATES, MATCHES = 32, 16
 COORDINATE_BITS = 5
 SKETCH_WORDS = 8
@@ -92,21 +94,21 @@ def signatures(docs: DataFrame) -> DataFrame:
         _describe, f"doc_id long, n_shingles long, sum_a long, sum_b long, signature array<long>, {columns}")
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = [
             100 * (common := len(np.intersect1d(x, y, assume_unique=True)))
-            >= SIMILARITY_PERCENT * (len(x) + len(y) - common)
+            >= percent * (len(x) + len(y) - common)
             for x, y in zip(_shingle_sets(batch.column("text_a")), _shingle_sets(batch.column("text_b")), strict=True)
         ]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of ``pairs(a, b)`` whose full shingle sets are similar enough."""
+def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs(a, b)`` whose full shingle sets share ``percent`` or more."""
     text = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
     return pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        _confirm, "a long, b long")
+        partial(_confirm, percent=percent), "a long, b long")
 
 
 def _rare_postings(sets: DataFrame) -> DataFrame:
@@ -120,15 +122,15 @@ def _rare_postings(sets: DataFrame) -> DataFrame:
     return own.filter(prefix > 0).select("node", "weight", F.slice("own.posting", 1, prefix).alias("prefix"))
 
 
-def _differ_at_most(a: str, b: str):
+def _differ_at_most(a: str, b: str, percent: int):
     """False only where the sets' sizes or sketches rule out a link."""
     size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     apart = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in _SKETCH), F.lit(0))
-    return (apart * (100 + SIMILARITY_PERCENT) <= (size_a + size_b) * (100 - SIMILARITY_PERCENT)) & (
-        100 * F.least(size_a, size_b) >= SIMILARITY_PERCENT * F.greatest(size_a, size_b))
+    return (apart * (100 + percent) <= (size_a + size_b) * (100 - percent)) & (
+        100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
 
 
-def similar_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
+def similar_links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """``(node, component)`` of the sets that are linked with another one."""
     traits = ["n_shingles", *_SKETCH]
     rare = materialize(_rare_postings(sets).join(sets.select("node", "signature", *traits), "node"), "postings")
@@ -142,10 +144,10 @@ def similar_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     spokes = lists.join(centers, "posting").filter("node <> center").select("node", "center").distinct()
     x, y = rare.alias("x"), rare.alias("y")
     near = (spokes.join(x, spokes.node == F.col("x.node")).join(y, spokes.center == F.col("y.node"))
-            .filter(_differ_at_most("x", "y"))
+            .filter(_differ_at_most("x", "y", percent))
             .filter(F.size(F.array_intersect("x.signature", "y.signature")) >= MATCHES)
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
-    links = materialize(confirmed(near, texts), "links")
+    links = materialize(confirmed(near, texts, percent), "links")
 
     joined = connected_components(links)
     own = rare.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -156,20 +158,20 @@ def similar_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     x, y = members.filter("component <> settled").alias("x"), members.alias("y")
     rest = x.join(y, (F.col("x.posting") == F.col("y.posting")) & (F.col("x.component") != F.col("y.component"))
                   & ((F.col("y.component") == F.col("y.settled")) | (F.col("x.node") < F.col("y.node")))
-                  & _differ_at_most("x", "y")
+                  & _differ_at_most("x", "y", percent)
                   # of the lists that both are in, one names the pair
                   & (F.array_min(F.array_intersect("x.prefix", "y.prefix")) == F.col("x.posting"))
                   ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    more = confirmed(rest, texts)
+    more = confirmed(rest, texts, percent)
     return connected_components(links.union(more))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group near-duplicate documents; one row per row of ``docs(doc_id, text)``.
 
     ``n_shingles`` is the number of distinct five-word shingles (a shorter text
     is one shingle), ``component_id`` the smallest ``doc_id`` reachable over
-    links of 85% shared shingles or more, and ``kept`` marks that document.
+    links of ``percent`` shared shingles or more, and ``kept`` marks that document.
     Texts without words, and NULL, have no shingles and are linked with
     nothing. Rows that share a ``doc_id`` count as one document with several
     texts. A row without ``doc_id`` is kept, without a component. Other columns
@@ -182,7 +184,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "signature", *_SKETCH)).alias("first"))
         .select(*identity, F.col("first.doc_id").alias("node"), "first.signature", *(f"first.{c}" for c in _SKETCH)),
         "sets")
-    groups = similar_links(sets, docs)
+    groups = similar_links(sets, docs, percent)
     of_set = sets.join(groups, "node", "left").select(*identity, F.coalesce("component", "node").alias("component_id"))
     found = rows.select("doc_id", *identity).join(of_set, identity, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
@@ -197,5 +199,5 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with one document of each near-duplicate group; exact repeats of a row go too."""
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    kept = near_duplicates(docs, MIX_SIMILARITY_PERCENT).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pytest
 from tasador.llm.near_dedup import drop_near_duplicates, near_duplicates
 
 
@@ -11,7 +12,7 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
 
 
-def expected(rows):
+def expected(rows, percent):
     """Components by comparing every pair."""
     sets = [shingles(text) for _, text in rows]
     group = {doc: doc for doc, _ in rows}
@@ -24,7 +25,7 @@ def expected(rows):
     for i, (a, _) in enumerate(rows):
         for j, (b, _) in enumerate(rows[:i]):
             common = len(sets[i] & sets[j])
-            if common and 100 * common >= 85 * (len(sets[i]) + len(sets[j]) - common):
+            if common and 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
                 low, high = sorted((root(a), root(b)))
                 group[high] = low
     return sorted((doc, len(s), root(doc), root(doc) == doc) for (doc, _), s in zip(rows, sets, strict=True))
@@ -53,11 +54,12 @@ def made_up_rows():
     return rows
 
 
-def test_groups_equal_all_pairs_comparison(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_groups_equal_all_pairs_comparison(spark, percent):
     rows = made_up_rows()
     docs = spark.createDataFrame([(d, t, d, "x") for d, t in rows], "doc_id long, text string, component_id long, a string")
-    found = near_duplicates(docs).select("doc_id", "n_shingles", "component_id", "kept").collect()
-    assert sorted(map(tuple, found)) == expected(rows)
+    found = near_duplicates(docs, percent).select("doc_id", "n_shingles", "component_id", "kept").collect()
+    assert sorted(map(tuple, found)) == expected(rows, percent)
 
 
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
@@ -69,3 +71,11 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
     left = drop_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, left), key=str) == sorted([(1, text), (None, text), (None, "z")], key=str)
+
+
+def test_mix_drops_copies_that_share_81_per_cent(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = [f"x{i}" if i in (30, 60) else word for i, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert near_duplicates(docs).filter("kept").count() == 2
+    assert [r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()] == [1]
