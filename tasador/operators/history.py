@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from tasador import config
 
 
+def greatest_links(history: DataFrame, new_links: DataFrame, cap: int = config.HISTORY_CAP) -> DataFrame:
+    """The ``cap`` greatest distinct links of both, in code point order."""
+    links = history.select("link").unionByName(new_links.select("link")).where(F.col("link").isNotNull()).distinct()
+    return links.orderBy(F.col("link").desc()).limit(cap)
+
+
 def merge_sorted(history: DataFrame, new_links: DataFrame, committed: DataFrame, cap: int = config.HISTORY_CAP) -> DataFrame:
     """Digest history after one batch: if committed, add its links, keep the
     ``cap`` greatest distinct links in code point order; else its distinct links.
@@ -21,8 +27,7 @@ def merge_sorted(history: DataFrame, new_links: DataFrame, committed: DataFrame,
     """
     gate = committed.where(F.col("committed")).select(F.lit(1).alias("_gate")).limit(1)
     gated = new_links.select("link", F.lit(1).alias("_gate")).join(gate, "_gate", "left_semi").drop("_gate")
-    merged = history.select("link").unionByName(gated).where(F.col("link").isNotNull()).distinct()
-    kept = merged.orderBy(F.col("link").desc()).limit(cap).withColumn("_gate", F.lit(1))
+    kept = greatest_links(history, gated, cap).withColumn("_gate", F.lit(1))
     unchanged = history.select("link", F.lit(1).alias("_gate")).where(F.col("link").isNotNull()).distinct()
     return kept.join(gate, "_gate", "left_semi").unionByName(unchanged.join(gate, "_gate", "left_anti")).drop("_gate")
 
@@ -44,7 +49,6 @@ def append_fifo(history: DataFrame, pending: DataFrame, cap: int = config.HISTOR
         .select(F.col("pending_no").cast("long").alias("seq_pos"), F.lit(1).alias("part"), "link")
     )
     entries = start.unionByName(fresh)
-    newest_first = Window.orderBy(F.col("part").desc(), F.col("seq_pos").desc())
-    kept = entries.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= cap)
+    kept = entries.orderBy(F.col("part").desc(), F.col("seq_pos").desc()).limit(cap)
     oldest_first = Window.orderBy(F.col("part"), F.col("seq_pos"))
     return kept.select(F.row_number().over(oldest_first).cast("int").alias("position"), "link")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tasador import schemas
 from tasador.operators import clean, commands, digest, enrich, extract, valuation
-from tasador.plans import collect, daily, digest_run, flip
+from tasador.plans import collect, cycle, daily, digest_run, flip
 from tasador.sources import files, state
 from tasador.sources.tables import job_path, materialize, read_table
 
@@ -268,6 +268,15 @@ def digest_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return digest_run.digest_history_replay(clean_listings_of(spark, data_dir), read_table(spark, data_dir, "delivery_log"))
 
 
+def daily_cycle_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest and alert cycle of every run date, each from the histories before it."""
+    clean_rows = clean_listings_of(spark, data_dir)
+    return cycle.daily_cycle_backfill(
+        spark, clean_rows, valuation.flip_opportunities(clean_rows), read_table(spark, data_dir, "delivery_log"),
+        read_table(spark, data_dir, "state_docs"), job_path(spark, "daily_cycle", uuid.uuid4().hex)
+    )
+
+
 # Bot commands ------------------------------------------------------------------
 
 def decode_commands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ job types it with explicit rules.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -174,6 +175,18 @@ HISTORY_ENTRIES = StructType([
     StructField("link", StringType()),
 ])
 
+# A finished day of the digest and alert cycle, with the histories it left.
+CYCLE_DAYS = StructType([
+    StructField("run_date", DateType()),
+    StructField("digest_new", LongType()),
+    StructField("committed", BooleanType()),
+    StructField("digest_history_size", LongType()),
+    StructField("alert_new", LongType()),
+    StructField("alert_history_size", LongType()),
+    StructField("digest_history", ArrayType(StringType())),
+    StructField("alert_history", ArrayType(StringType())),
+])
+
 # Raw rows extracted from stored pages, as written per run date.
 RAW_EXTRACTED = StructType(
     [StructField("source", StringType()), StructField("crawl_id", LongType())]

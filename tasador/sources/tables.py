@@ -72,15 +72,16 @@ def local_path(path: str) -> str:
     return os.path.normpath(path)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint folder and
     read it back, cutting the lineage.
 
     Later readers scan stored columns (with column pruning and filter
     pushdown) instead of recomputing the plan, and a lost executor recovers
-    from the stored table. Each call writes a new folder of its own.
+    from the stored table. Each call writes a new folder of its own, with one
+    subfolder for each value of ``partition`` if that column is given.
     """
     spark = df.sparkSession
     path = job_path(spark, "stages", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition)
     return spark.read.schema(df.schema).parquet(path)
