@@ -2,15 +2,18 @@
 
 A page becomes a flat list of text blocks. A decision tree tells content from
 page furniture by each block's words and link density, those of its neighbours,
-and the kind of element around it. The tree is trained on the small table of
-labelled blocks beside this module.
+and how much of the page's text lies in articles and in parts named like page
+furniture. The tree is trained on the small table of labelled blocks beside
+this module.
 """
 from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import IntFlag
 from functools import lru_cache
 from html.parser import HTMLParser
 from importlib.resources import files
@@ -22,111 +25,166 @@ from pyspark.sql import functions as F
 from tasador.sources.tables import read_table
 
 #: Elements without text for readers, those around page furniture, and those within a line of text.
-UNSEEN = {"script", "style", "noscript", "template", "svg", "title", "select", "option", "textarea", "button", "iframe", "object", "math"}
-FURNITURE = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
+UNSEEN = {"script", "style", "noscript", "template", "svg", "title", "select", "option", "textarea", "button", "iframe", "object", "annotation",
+          "annotation-xml"}
+FURNITURE = {"nav", "header", "footer", "aside", "dialog", "menu"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
-          "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+          "button", "iframe", "noscript", "object", "script", "select", "option", "style", "svg", "template", "textarea",
+          "math", "annotation", "annotation-xml", "maction", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover",
+          "mpadded", "mphantom", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr",
+          "munder", "munderover", "semantics"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that end an open <p> where they start.
 ENDS_P = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption",
           "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "listing", "main", "menu", "nav", "ol",
           "p", "plaintext", "pre", "search", "section", "summary", "table", "ul", "xmp"}
-#: Elements that end open siblings where they start, and what they end.
-ENDS_SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}} | {
-    tag: ended for tags, ended in (
-        (("td", "th"), {"td", "th", "caption"}), (("tr",), {"tr", "td", "th", "caption"}),
-        (("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"})) for tag in tags}
-#: Elements that keep what starts inside from ending anything outside.
-SCOPES = {"html", "table", "template", "object", "applet", "marquee"}
-#: Words in an element's class, id or role that tell page furniture.
-MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-         "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar",
-         "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sidebar", "signup", "social",
-         "sponsor", "sponsored", "subscribe", "widget"}
-#: In a class, id or role, what follows such a word (has-sidebar), or goes with such a state (menu-open, sidebar-layout), tells a page's layout.
-LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no|not|hide|show)(?![a-z]).*")
-STATES = {"layout", "open", "opened", "closed", "collapsed", "expanded", "enabled", "disabled"}
+#: Elements that keep a <p> outside of them open.
+P_SCOPES = {"applet", "button", "caption", "html", "marquee", "object", "svg", "table", "td", "template", "th"}
+#: Words for discussions, adverts and consent, for menus, and for other page furniture, in an element's class, id or role.
+FOREIGN_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertisements", "comment", "comments", "consent", "cookie", "cookies",
+                 "disqus", "gdpr", "replies", "sponsor", "sponsored", "sponsors"}
+MENU_WORDS = {"breadcrumb", "breadcrumbs", "menu", "nav", "navbar", "navigation"}
+NAMED_WORDS = {"alert", "banner", "complementary", "contentinfo", "footer", "header", "modal", "newsletter", "notice", "popup", "promo", "related",
+               "search", "share", "sharing", "sidebar", "signup", "social", "subscribe", "widget", "widgets"}
+#: Words that may go with those above. Any other word gives a name another meaning: entry-header, related-work, has-sidebar.
+PLACE_WORDS = {"area", "articles", "bar", "block", "bottom", "box", "column", "container", "footer", "global", "google", "group", "inner", "item",
+               "left", "links", "list", "main", "mobile", "outer", "page", "panel", "post", "posts", "primary", "right", "section", "secondary",
+               "site", "slot", "thread", "top", "unit", "wrap", "wrapper"}
 PAGE_ELEMENTS = {"html", "body", "main", "article"}
 
 
+class Of(IntFlag):
+    """What an open element is part of."""
+    UNSEEN = 1
+    FOREIGN = 2
+    FURNITURE = 4
+    FORM = 8
+    NAMED = 16
+    ARTICLE = 32
+    LINK = 64
+
+
+HIDDEN = Of.UNSEEN | Of.FOREIGN | Of.FURNITURE | Of.FORM
+
+
 @dataclass
 class Block:
     text: str
     words: int
     links: int  # per cent of the words
     article: bool
-    furniture: bool
+    named: bool
+
+
+@lru_cache(maxsize=4096)
+def named_as(names: str) -> Of:
+    """What the words of a class, id or role say an element is."""
+    found = Of(0)
+    for name in names.split():
+        words = {word.lower() for word in re.findall("[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)}
+        for marks, kind in ((FOREIGN_WORDS, Of.FOREIGN), (MENU_WORDS, Of.FURNITURE), (NAMED_WORDS, Of.NAMED)):
+            if words & marks and words <= FOREIGN_WORDS | MENU_WORDS | NAMED_WORDS | PLACE_WORDS:
+                found |= kind
+    return found
+
 
+@dataclass(slots=True)
+class _Open:
+    """An open element, and where the nearest elements are that a new one may end (-1 if none)."""
+    tag: str
+    of: Of
+    p: int = -1
+    item: int = -1
+    cell: int = -1
+    row: int = -1
+    rows: int = -1
 
-def _marks(attrs: dict[str, str | None]) -> set[str]:
-    """The words of ``MARKS`` that name what an element is."""
-    names = " ".join(attrs.get(a) or "" for a in ("class", "id", "role")).lower().split()
-    words = (set(re.findall("[a-z]+", LAYOUT.sub("", name))) for name in names)
-    return {word for name in words if not name & STATES for word in name & MARKS}
+
+#: What an element ends where it starts: the open item, or the outermost open cell, row or group of rows of its table.
+ENDS = {"li": "item", "dt": "item", "dd": "item", "td": "cell", "th": "cell", "tr": "row", "thead": "rows", "tbody": "rows", "tfoot": "rows"}
+CELLS, ROW_PARTS = {"td", "th", "caption"}, {"tr", "td", "th", "caption"}
+TABLE_PARTS = ROW_PARTS | {"thead", "tbody", "tfoot"}
 
 
 class _Blocks(HTMLParser):
+    """Collects blocks of text; every step takes the same time, however many elements are open."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str]] = []  # element and what it is: unseen, furniture, article, link or nothing
+        self.open = [_Open("", Of(0))]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where the open elements of a name are
         self.parts: list[str] = []
         self.linked = 0
+        self.of = Of(0)
 
     def _finish(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            kinds = {kind for _, kind in self.open}
             self.blocks.append(Block(" ".join(words), len(words), min(100, 100 * self.linked // len(words)),
-                                     "article" in kinds, "furniture" in kinds))
+                                     bool(self.of & Of.ARTICLE), bool(self.of & Of.NAMED)))
         self.parts, self.linked = [], 0
 
-    def _kind(self, tag: str, attrs: dict[str, str | None]) -> str:
+    def _kind(self, tag: str, attrs: dict[str, str | None]) -> Of:
+        outer = self.open[-1].of
         style = re.sub(r"\s", "", attrs.get("style") or "").lower()
         if tag in UNSEEN or "hidden" in attrs or "display:none" in style:
-            return "unseen"
-        if tag in {"article", "main"}:
-            return "article"
-        # An article's own header holds its heading.
-        own_header = tag == "header" and any(kind == "article" for _, kind in self.open)
-        if tag in FURNITURE and not own_header or tag not in PAGE_ELEMENTS and not own_header and _marks(attrs):
-            return "furniture"
-        return "link" if tag == "a" else ""
-
-    def _end_open(self, ended: set[str], within: Callable[[str], bool]) -> None:
-        """End the outermost open element of those given, with all inside it, looking no further than ``within``."""
-        at = None
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in ended:
-                at = i
-            elif within(self.open[i][0]):
+            return Of.UNSEEN
+        if tag in PAGE_ELEMENTS:
+            return Of.ARTICLE if tag in ("article", "main") else Of(0)
+        kind = named_as(" ".join(attrs.get(a) or "" for a in ("class", "id", "role")))
+        if tag in FURNITURE:
+            kind |= Of.FURNITURE
+        if outer & Of.ARTICLE and (tag == "header" or kind == Of.NAMED and "header" in (attrs.get("class") or "").lower()):
+            return Of(0)  # an article's own header holds its heading
+        return kind | (Of.FORM if tag == "form" else Of.LINK if tag == "a" and "href" in attrs else Of(0))
+
+    def _no_longer(self, kinds: Of) -> None:
+        """What holds the main part of a page is none of ``kinds``, whatever its name."""
+        for element in reversed(self.open):
+            if not element.of & kinds:
                 break
-        if at is not None:
-            del self.open[at:]
-
-    def _imply_ends(self, tag: str) -> None:
-        """End what is open but ends where ``tag`` starts, as HTML defines for left out end tags."""
+            element.of &= ~kinds
+
+    def _close(self, at: int) -> None:
+        """End the open element at this place and all inside it."""
+        for element in self.open[at:]:
+            self.places[element.tag].pop()
+        del self.open[at:]
+
+    def _push(self, tag: str, kind: Of) -> None:
+        outer, at = self.open[-1], len(self.open)
+        new = _Open(tag, outer.of | kind, outer.p, outer.item, outer.cell, outer.row, outer.rows)
+        if tag == "p" or tag in P_SCOPES:
+            new.p = at if tag == "p" else -1
         if tag in ("li", "dt", "dd"):
-            self._end_open(ENDS_SIBLINGS[tag], lambda outer: outer not in INLINE and outer not in ("address", "div", "p"))
-        elif tag in ENDS_SIBLINGS:
-            self._end_open(ENDS_SIBLINGS[tag], SCOPES.__contains__)
-        if tag in ENDS_P:
-            self._end_open({"p"}, (SCOPES | {"td", "th", "caption", "button", "svg", "math"}).__contains__)
+            new.item = at
+        elif tag not in INLINE and tag not in ("address", "div", "p"):
+            new.item = -1
+        if tag == "table":
+            new.cell = new.row = new.rows = -1
+        elif tag in TABLE_PARTS:
+            new.cell = at if new.cell < 0 and tag in CELLS else new.cell
+            new.row = at if new.row < 0 and tag in ROW_PARTS else new.row
+            new.rows = at if new.rows < 0 else new.rows
+        self.open.append(new)
+        self.places[tag].append(at)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._finish()
-            self._imply_ends(tag)
+            # End what is open but ends where this element starts, as HTML defines for left out end tags.
+            if tag in ENDS and (at := getattr(self.open[-1], ENDS[tag])) > 0:
+                self._close(at)
+            if tag in ENDS_P and (at := self.open[-1].p) > 0:
+                self._close(at)
         if tag == "br":
             self.parts.append(" ")
+        if tag in ("main", "article", "h1"):
+            self._no_longer({"main": Of.FURNITURE | Of.FORM | Of.NAMED, "article": Of.FORM | Of.NAMED, "h1": Of.FORM}[tag])
         if tag not in VOID:
-            kind = self._kind(tag, dict(attrs))
-            if kind in ("furniture", "unseen"):
-                self._finish()
-            if tag == "main":
-                # What holds the main part of a page is no furniture, whatever its name.
-                self.open = [(name, "" if of == "furniture" else of) for name, of in self.open]
-            self.open.append((tag, kind))
+            self._push(tag, self._kind(tag, dict(attrs)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -134,24 +192,26 @@ class _Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        closed = self.open[at:] if at is not None else []
-        if tag not in INLINE or any(kind in ("furniture", "unseen") for _, kind in closed):
+        if tag not in INLINE:
             self._finish()
-        if at is not None:
+        if self.places[tag]:
             # Elements left open inside, such as <b> or <p>, end here too.
-            del self.open[at:]
+            at = self.places[tag][-1]
+            if any(element.tag not in INLINE for element in self.open[at:]):
+                self._finish()
+            self._close(at)
 
     def handle_data(self, data: str) -> None:
-        kinds = {kind for _, kind in self.open}
-        if "unseen" not in kinds:
+        of = self.open[-1].of
+        if not of & HIDDEN:
             self.parts.append(data)
-            if "link" in kinds:
+            self.of = of
+            if of & Of.LINK:
                 self.linked += len(data.split())
 
 
 def text_blocks(html: str) -> list[Block]:
-    """All blocks of text that readers see, in page order."""
+    """All blocks of text that readers see, in page order, without what is plainly no part of the page's own text."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
@@ -162,19 +222,17 @@ def text_blocks(html: str) -> list[Block]:
 def features(blocks: Sequence[Block]) -> list[tuple[int, ...]]:
     """Per block the columns of the labelled table, without the label.
 
-    Neighbours are the nearest blocks outside page furniture, so that a menu
-    right before a heading does not count against it.
+    ``named`` is, for blocks in parts named like page furniture, the share of
+    the page's unlinked words in such parts: the more there are, the less the
+    name says. ``article`` is 100 in an article and else minus the articles'
+    share of these words.
     """
-    def neighbours(order: Iterable[int]) -> dict[int, tuple[int, int]]:
-        near, last = {}, (0, 0)
-        for i in order:
-            near[i] = last
-            if not blocks[i].furniture:
-                last = blocks[i].words, blocks[i].links
-        return near
-
-    before, after = neighbours(range(len(blocks))), neighbours(reversed(range(len(blocks))))
-    return [(b.words, b.links, *before[i], *after[i], int(b.article), int(b.furniture)) for i, b in enumerate(blocks)]
+    text = [b.words * (100 - b.links) for b in blocks]
+    share = lambda inside: 100 * sum(n for b, n in zip(blocks, text, strict=True) if inside(b)) // max(1, sum(text))
+    named, article = share(lambda b: b.named), share(lambda b: b.article)
+    around = [(0, 0), *((b.words, b.links) for b in blocks), (0, 0)]
+    return [(b.words, b.links, *around[i], *around[i + 2], max(1, named) if b.named else 0, 100 if b.article else -article)
+            for i, b in enumerate(blocks)]
 
 
 def train_tree(rows: list[tuple[int, ...]], labels: list[int]):
@@ -210,10 +268,7 @@ def main_text(html: str | None) -> str:
         return bool(tree)
 
     blocks, tree = text_blocks(html or ""), content_tree()
-    # Where a page marks its article, only what is inside can be content.
-    marked = any(b.article and not b.furniture for b in blocks)
-    return "\n\n".join(b.text for b, row in zip(blocks, features(blocks), strict=True)
-                       if (b.article or not marked) and is_content(tree, row))
+    return "\n\n".join(b.text for b, row in zip(blocks, features(blocks), strict=True) if is_content(tree, row))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import html as escapes
 import os
 import re
+import time
 
 import pytest
 from tasador.llm.extraction import content_tree, extract_text, main_text, page_texts
@@ -56,6 +57,35 @@ def test_layout_classes_are_no_furniture(wrapper):
     assert main_text(f"<{wrapper}><article><p>{LONG}</p></article></div>") == LONG.strip()
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<div class='elementor-widget-container'><h1>Title</h1><p>{LONG}</p></div>", f"Title {LONG}"),
+    (f"<div class=widget><h1>Title</h1><p>{LONG}</p><p>More.</p></div>", f"Title {LONG} More."),
+    (f"<article><div class='entry-header'><h1>Title</h1></div><p>{LONG}</p></article>", f"Title {LONG}"),
+    *((f"<section class='{name}'><h2>Part</h2><p>{LONG}</p></section><p>{LONG}</p>", f"Part {LONG} {LONG}")
+      for name in ("related-work", "social-history", "notice-board-history")),
+    (f"<p>{LONG}</p><p>See <a href=a>the first of the long reports</a> and <a href=b>the second one</a>.</p><p>{LONG}</p>",
+     f"{LONG} See the first of the long reports and the second one. {LONG}"),
+    (f"<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds<script>1</script>. {LONG}</p>", f"So x=2 holds. {LONG}"),
+    (f"<form id=page><h1>Title</h1><p>{LONG}</p></form><form>Your name {LONG}</form>", f"Title {LONG}"),
+    (f"<div class=teasers><article><p>Short teaser.</p></article></div><div><p>{LONG}</p><p>{LONG}</p></div>", f"Short teaser. {LONG} {LONG}"),
+    (f"<a name=top><p>{LONG}</p><p>More.</p>", f"{LONG} More."),
+])
+def test_text_in_unusual_places_is_kept(page, text):
+    assert main_text(page).split() == text.split()
+
+
+@pytest.mark.parametrize("name", ["sidebar", "site-footer", "related-posts", "notice", "newsletter widget", "page_header", "shareBar"])
+def test_parts_named_like_furniture_go(name):
+    assert main_text(f"<p>{LONG}</p><p>{LONG}</p><div class='{name}'><p>Some words that are no part of the text.</p></div>").count(".") == 6
+
+
+@pytest.mark.parametrize("tags", ["<div>", "<b>", "</i>", "<p><button>", "<ul><li>", "<table><tr><td>", "<form><h1>", "<div></span>"])
+def test_deep_pages_take_seconds(tags):
+    began = time.monotonic()
+    assert main_text(tags * 50_000 + f"</button><p>{LONG}") in ("", LONG.strip())
+    assert time.monotonic() - began < 20
+
+
 def test_main_part_is_no_furniture_but_comments_are():
     comments = f"<div class='comments has-replies'><article><p>{LONG}</p></article></div>"
     assert main_text(comments) == ""
