@@ -13,7 +13,6 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from enum import IntFlag
 from functools import lru_cache
 from html.parser import HTMLParser
 from importlib.resources import files
@@ -54,8 +53,8 @@ PLACE_WORDS = {"area", "articles", "bar", "block", "bottom", "box", "column", "c
 PAGE_ELEMENTS = {"html", "body", "main", "article"}
 
 
-class Of(IntFlag):
-    """What an open element is part of."""
+class Of:
+    """What an open element is part of, as bits of a number."""
     UNSEEN = 1
     FOREIGN = 2
     FURNITURE = 4
@@ -78,9 +77,9 @@ class Block:
 
 
 @lru_cache(maxsize=4096)
-def named_as(names: str) -> Of:
+def named_as(names: str) -> int:
     """What the words of a class, id or role say an element is."""
-    found = Of(0)
+    found = 0
     for name in names.split():
         words = {word.lower() for word in re.findall("[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)}
         for marks, kind in ((FOREIGN_WORDS, Of.FOREIGN), (MENU_WORDS, Of.FURNITURE), (NAMED_WORDS, Of.NAMED)):
@@ -93,7 +92,7 @@ def named_as(names: str) -> Of:
 class _Open:
     """An open element, and where the nearest elements are that a new one may end (-1 if none)."""
     tag: str
-    of: Of
+    of: int
     p: int = -1
     item: int = -1
     cell: int = -1
@@ -113,11 +112,11 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open = [_Open("", Of(0))]
+        self.open = [_Open("", 0)]
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # where the open elements of a name are
         self.parts: list[str] = []
         self.linked = 0
-        self.of = Of(0)
+        self.of = 0
 
     def _finish(self) -> None:
         words = "".join(self.parts).split()
@@ -126,21 +125,21 @@ class _Blocks(HTMLParser):
                                      bool(self.of & Of.ARTICLE), bool(self.of & Of.NAMED)))
         self.parts, self.linked = [], 0
 
-    def _kind(self, tag: str, attrs: dict[str, str | None]) -> Of:
+    def _kind(self, tag: str, attrs: dict[str, str | None]) -> int:
         outer = self.open[-1].of
-        style = re.sub(r"\s", "", attrs.get("style") or "").lower()
-        if tag in UNSEEN or "hidden" in attrs or "display:none" in style:
+        style = attrs.get("style")
+        if tag in UNSEEN or "hidden" in attrs or style and "display:none" in re.sub(r"\s", "", style).lower():
             return Of.UNSEEN
         if tag in PAGE_ELEMENTS:
-            return Of.ARTICLE if tag in ("article", "main") else Of(0)
-        kind = named_as(" ".join(attrs.get(a) or "" for a in ("class", "id", "role")))
+            return Of.ARTICLE if tag in ("article", "main") else 0
+        kind = named_as(" ".join(attrs.get(a) or "" for a in ("class", "id", "role"))) if attrs else 0
         if tag in FURNITURE:
             kind |= Of.FURNITURE
         if outer & Of.ARTICLE and (tag == "header" or kind == Of.NAMED and "header" in (attrs.get("class") or "").lower()):
-            return Of(0)  # an article's own header holds its heading
-        return kind | (Of.FORM if tag == "form" else Of.LINK if tag == "a" and "href" in attrs else Of(0))
+            return 0  # an article's own header holds its heading
+        return kind | (Of.FORM if tag == "form" else Of.LINK if tag == "a" and "href" in attrs else 0)
 
-    def _no_longer(self, kinds: Of) -> None:
+    def _no_longer(self, kinds: int) -> None:
         """What holds the main part of a page is none of ``kinds``, whatever its name."""
         for element in reversed(self.open):
             if not element.of & kinds:
@@ -153,7 +152,7 @@ class _Blocks(HTMLParser):
             self.places[element.tag].pop()
         del self.open[at:]
 
-    def _push(self, tag: str, kind: Of) -> None:
+    def _push(self, tag: str, kind: int) -> None:
         outer, at = self.open[-1], len(self.open)
         new = _Open(tag, outer.of | kind, outer.p, outer.item, outer.cell, outer.row, outer.rows)
         if tag == "p" or tag in P_SCOPES:
