@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tasador import schemas
-from tasador.operators import clean, commands, digest, enrich, extract, valuation
+from tasador.operators import clean, commands, digest, enrich, extract, pricing, tracking, valuation
 from tasador.plans import collect, cycle, daily, digest_run, flip
 from tasador.sources import files, state
 from tasador.sources.tables import job_path, materialize, read_table
@@ -151,6 +151,25 @@ def flip_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.flip_opportunities(clean_listings_of(spark, data_dir))
 
 
+# Following listings over the days --------------------------------------------------
+
+def price_drop_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successive prices of each link, with the cuts between them."""
+    raw = raw_listings(spark, data_dir).select("run_date", "link", "price", "ingest_seq")
+    return tracking.price_drop_history(clean.clean_listings(raw))
+
+
+def flip_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long past candidates stayed listed and how their prices moved."""
+    clean_rows = clean_listings_of(spark, data_dir)
+    return tracking.flip_backtest(clean_rows, materialize(valuation.flip_opportunities(clean_rows), "candidates"))
+
+
+def price_model_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated prices of the latest run date's listings, learnt from earlier days."""
+    return pricing.price_model_estimates(clean_listings_of(spark, data_dir))
+
+
 # Digest and report -------------------------------------------------------------
 
 def _sent(spark: SparkSession, data_dir: str) -> DataFrame:

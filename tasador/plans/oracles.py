@@ -39,6 +39,7 @@ ORACLE_FILES: dict[str, str] = {
     "amenity_flags": "amenity_tristate",
     "age_fit": "age_fit",
     "bedroom_fit": "bedroom_fit",
+    "price_steps": "price_drop_history",
 }
 
 # Statements used only as building blocks of others.
