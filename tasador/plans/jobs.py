@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tasador import schemas
-from tasador.operators import clean, commands, digest, enrich, extract, pricing, tracking, valuation
+from tasador.operators import clean, commands, crawl_reports, digest, enrich, extract, pricing, tracking, valuation
 from tasador.plans import collect, cycle, daily, digest_run, flip
 from tasador.sources import files, state
 from tasador.sources.tables import job_path, materialize, read_table
@@ -229,6 +229,13 @@ def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return digest.delivery_summary(read_table(spark, data_dir, "delivery_log"))
 
 
+def resend_missed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that recipients never received although their batch was committed."""
+    _, _, messages = digest_run.digest_tables(clean_listings_of(spark, data_dir), _sent(spark, data_dir))
+    return digest.resend_missed_messages(
+        read_table(spark, data_dir, "delivery_log"), messages, digest.resolve_recipients(_subscribers(spark, data_dir)))
+
+
 def criteria_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine purchase criteria of each candidate, in long form."""
     return digest.criteria_audit(flip_opportunities(spark, data_dir))
@@ -368,6 +375,17 @@ def collect_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extraction_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, portal and field, how many collected listings have it."""
+    pages, searches = read_table(spark, data_dir, "crawl_pages"), read_table(spark, data_dir, "search_urls")
+    return crawl_reports.extraction_health_report(collect_clean_listings(spark, data_dir), pages, searches)
+
+
+def refetch_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings found on result pages whose detail page was never fetched."""
+    return crawl_reports.refetch_detail_pages(read_table(spark, data_dir, "crawl_pages"), first_seen_links(spark, data_dir))
+
+
 def merge_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing table keyed by link, first-loaded version kept."""
     table = job_path(spark, "listing_table", uuid.uuid4().hex)
