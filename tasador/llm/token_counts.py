@@ -12,6 +12,7 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -73,35 +74,45 @@ class TokenTree:
                 node += 1
         return node, start
 
-    def replace(self, text: str, start: int, end: int, new: str, count: Callable[[str], int]) -> tuple[str, int]:
-        """Put ``new`` in place of ``text[start:end]``; returns the new text and the characters encoded for it."""
+    def leaf_texts(self, text: str) -> list[str]:
+        """The text of each leaf, for :meth:`replace`."""
+        ends = list(accumulate(self.chars[self.size:]))
+        return [text[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+    def replace(self, texts: list[str], start: int, end: int, new: str, count: Callable[[str], int]) -> int:
+        """Put ``new`` in place of the characters from ``start`` to ``end`` of the leaves' texts; returns how many were encoded for it."""
         first, a = self._leaf_at(start)
         last, b = self._leaf_at(max(start, end - 1))
+        region = texts[first - self.size][:start - a] + new + texts[last - self.size][end - b:]
         b += self.chars[last]
 
+        def character(place: int) -> str:
+            leaf, at = self._leaf_at(place)
+            return texts[leaf - self.size][place - at] if 0 <= place < self.chars[1] else ""
+
         def is_cut(before: str, after: str) -> bool:
-            return not before or not after or not before[-1].isspace() and after[0] in " \n"
+            return not before or not after or not before.isspace() and after in " \n"
 
         while True:
-            region = text[a:start] + new + text[end:b]
-            if first > self.size and not is_cut(text[:a][-1:], region or text[b:b + 1]):
-                first -= 1
-                a -= self.chars[first]
-            elif last < 2 * self.size - 1 and not is_cut(region or text[:a][-1:], text[b:b + 1]):
-                last += 1
+            if not is_cut(character(a - 1), region[:1] or character(b)):
+                first, a = self._leaf_at(a - 1)
+                region = texts[first - self.size] + region
+            elif not is_cut(region[-1:] or character(a - 1), character(b)):
+                last, _ = self._leaf_at(b)
+                region += texts[last - self.size]
                 b += self.chars[last]
             else:
                 break
-        touched = range(first, last + 1)
-        for leaf in touched:
+        for leaf in range(first, last + 1):
             self.chars[leaf] = self.tokens[leaf] = 0
-        self.chars[first], self.tokens[first] = len(region), count(region)
+            texts[leaf - self.size] = ""
+        self.chars[first], self.tokens[first], texts[first - self.size] = len(region), count(region), region
         low, high = first // 2, last // 2
         while low:
             for node in range(low, high + 1):
                 self._add_up(node)
             low, high = low // 2, high // 2
-        return text[:start] + new + text[end:], len(region)
+        return len(region)
 
 
 def _as_struct(trees: Sequence[TokenTree]) -> pa.StructArray:
@@ -148,12 +159,12 @@ def recount_tokens(counted: DataFrame, ranks: str | None = None) -> DataFrame:
                 texts, trees, before, encoded = [], [], [], []
                 for text, stored, edits in zip(*(part.column(c).to_pylist() for c in ("text", "tree", "edits")), strict=True):
                     tree, work = TokenTree(stored["chars"], stored["tokens"]), 0
+                    leaves = tree.leaf_texts(text) if edits else [text]
                     before.append(tree.tokens[1])
                     # The last edit comes first, so that the places of the others stay right.
                     for edit in sorted(edits or [], key=lambda e: (e["start"], e["end"]), reverse=True):
-                        text, size = tree.replace(text, edit["start"], edit["end"], edit["replacement"] or "", count)
-                        work += size
-                    texts.append(text)
+                        work += tree.replace(leaves, edit["start"], edit["end"], edit["replacement"] or "", count)
+                    texts.append("".join(leaves))
                     trees.append(tree)
                     encoded.append(work)
                 yield pa.RecordBatch.from_arrays(

@@ -29,8 +29,20 @@ RECORDS = ("page_id long, url string, record_type string, refers_to long, payloa
            "payload_digest string, payload binary")
 
 
+#: Hadoop's names of file systems that Arrow knows by another name, or that are mounted as a local folder.
+OTHER_NAMES = {"s3a://": "s3://", "s3n://": "s3://", "wasb://": "abfs://", "wasbs://": "abfss://", "dbfs:/": "/dbfs/"}
+
+
+def arrow_uri(path: str) -> str:
+    """Arrow's name for a path that Spark reads."""
+    for name, other in OTHER_NAMES.items():
+        if path.startswith(name):
+            return other + path[len(name):].lstrip("/")
+    return local_path(path) if path.startswith("file:") else path
+
+
 def _open_folder(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(local_path(path) if path.startswith("file:") else path)
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def digest_of(payload: bytes) -> str:

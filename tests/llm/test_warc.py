@@ -3,7 +3,7 @@ import io
 import os
 
 import pytest
-from tasador.llm.warc import archived_pages, digest_of, format_record, members, parse_record, read_archives, write_archives
+from tasador.llm.warc import archived_pages, arrow_uri, digest_of, format_record, members, parse_record, read_archives, write_archives
 
 
 def test_every_stored_page_comes_back(spark, data_root):
@@ -47,3 +47,11 @@ def test_damaged_records_are_refused():
             parse_record(damaged)
     with pytest.raises(ValueError):
         list(members(io.BytesIO(packed[:-12])))
+
+
+@pytest.mark.parametrize(("path", "uri"), [
+    ("s3a://bucket/a b", "s3://bucket/a b"), ("dbfs:/tmp/x", "/dbfs/tmp/x"), ("dbfs:///tmp/x", "/dbfs/tmp/x"), ("file:///tmp/x", "/tmp/x"),
+    ("hdfs://host:8020/x", "hdfs://host:8020/x"), ("/tmp/x", "/tmp/x"),
+])
+def test_names_of_file_systems(path, uri):
+    assert arrow_uri(path) == uri
