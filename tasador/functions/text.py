@@ -102,18 +102,6 @@ def _joined(parts: tuple[Column, ...]) -> Column:
     return F.concat_ws(" ", *[F.coalesce(p, F.lit("")) for p in parts])
 
 
-def normalize(*parts: Column) -> Column:
-    """Normalised text of the given columns joined by single spaces.
-
-    Each part counts as ``""`` when NULL, so the result is never NULL. Only
-    values outside the fast path are sent to Python (others pass as NULL).
-    """
-    joined = _joined(parts)
-    fast = fast_path(joined)
-    slow = _normalize_series(F.when(~fast, joined))
-    return F.when(fast, fast_normalize(joined)).otherwise(slow)
-
-
 def normalize_columns(df, columns: dict[str, tuple[str, ...]]):
     """Add several normalised columns, sending only rows that need it to Python.
 

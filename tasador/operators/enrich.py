@@ -1,7 +1,7 @@
 """Enrichment of clean listings: normalised text, locality, phrases, amenities.
 
-Text is normalised once per listing (one Arrow batch pass); every rule after
-that is a built-in column expression on the normalised text.
+Text is normalised once per listing; every rule after that is a built-in column
+expression on the normalised text.
 """
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasador import config
-from tasador.functions.text import normalize, normalize_columns, normalize_value
+from tasador.functions.text import normalize_columns, normalize_value
 
 NORMALIZED_FIELDS = (
     ("title_norm", "title"),
@@ -27,9 +27,8 @@ REQUIRED_MARKET_COLUMNS = ("link", "title", "price", "area_m2", "price_m2")
 
 def normalize_text(clean: DataFrame) -> DataFrame:
     """Match-ready forms of a listing's text fields, keyed by (run_date, link)."""
-    return clean.select(
-        "run_date", "link", *[normalize(F.col(src)).alias(dst) for dst, src in NORMALIZED_FIELDS]
-    )
+    texts = normalize_columns(clean, {dst: (src,) for dst, src in NORMALIZED_FIELDS})
+    return texts.select("run_date", "link", *(dst for dst, _ in NORMALIZED_FIELDS))
 
 
 def normalized_terms(terms: Iterable[str]) -> tuple[str, ...]:
@@ -49,8 +48,8 @@ def locality_of(haystack: Column, localities: Sequence[str]) -> Column:
 def with_locality(clean: DataFrame, localities: Sequence[str] = config.DEFAULT_LOCALITIES) -> DataFrame:
     """Add ``locality`` from ``location + " " + title``."""
     locs = normalized_terms(localities)
-    haystack = normalize(F.col("location"), F.col("title"))
-    return clean.withColumn("locality", locality_of(haystack, locs))
+    texts = normalize_columns(clean, {"_lt": ("location", "title")})
+    return texts.withColumn("locality", locality_of(F.col("_lt"), locs)).drop("_lt")
 
 
 def tag_locality(clean: DataFrame, localities: Sequence[str] = config.DEFAULT_LOCALITIES) -> DataFrame:
@@ -71,7 +70,7 @@ def keyword_columns(title_location: Column, phrases=config.OPPORTUNITY_PHRASES,
 
 def keyword_signals(clean: DataFrame) -> DataFrame:
     """Opportunity phrase score (capped) and the phrases found."""
-    df = clean.select("run_date", "link", normalize(F.col("title"), F.col("location")).alias("_tl"))
+    df = normalize_columns(clean, {"_tl": ("title", "location")})
     score, signals = keyword_columns(F.col("_tl"))
     return df.select("run_date", "link", score.alias("keyword_score"), signals.alias("signals"))
 
@@ -85,13 +84,9 @@ def tristate(normalized: Column, yes=config.YES_WORDS, no=config.NO_WORDS) -> Co
 
 def amenity_tristate(clean: DataFrame) -> DataFrame:
     """Lift, exterior and view as true, false or unknown."""
-    return clean.select(
-        "run_date",
-        "link",
-        tristate(normalize(F.col("elevator"))).alias("has_elevator"),
-        tristate(normalize(F.col("exterior"))).alias("is_exterior"),
-        tristate(normalize(F.col("view"))).alias("has_view"),
-    )
+    amenities = {"has_elevator": "elevator", "is_exterior": "exterior", "has_view": "view"}
+    texts = normalize_columns(clean, {flag: (text,) for flag, text in amenities.items()})
+    return texts.select("run_date", "link", *(tristate(F.col(flag)).alias(flag) for flag in amenities))
 
 
 def bedroom_fit_column(bedrooms: Column, title_location: Column, zones=config.THREE_BEDROOM_ZONES) -> Column:
@@ -102,8 +97,8 @@ def bedroom_fit_column(bedrooms: Column, title_location: Column, zones=config.TH
 
 def bedroom_fit(clean: DataFrame) -> DataFrame:
     """Whether the bedroom count suits the listing's micro-zone."""
-    tl = normalize(F.col("title"), F.col("location"))
-    return clean.select("run_date", "link", bedroom_fit_column(F.col("bedrooms"), tl).alias("bedrooms_ok"))
+    texts = normalize_columns(clean, {"_tl": ("title", "location")})
+    return texts.select("run_date", "link", bedroom_fit_column(F.col("bedrooms"), F.col("_tl")).alias("bedrooms_ok"))
 
 
 def age_fit_column(age_norm: Column, ok_terms=config.AGE_OK_TERMS, bad_terms=config.AGE_BAD_TERMS) -> Column:
@@ -118,7 +113,8 @@ def age_fit_column(age_norm: Column, ok_terms=config.AGE_OK_TERMS, bad_terms=con
 
 def age_fit(clean: DataFrame) -> DataFrame:
     """Building-age suitability of each clean listing."""
-    return clean.select("run_date", "link", age_fit_column(normalize(F.col("age_text"))).alias("age_ok"))
+    texts = normalize_columns(clean, {"_age": ("age_text",)})
+    return texts.select("run_date", "link", age_fit_column(F.col("_age")).alias("age_ok"))
 
 
 def require_columns(df: DataFrame, required: Iterable[str] = REQUIRED_MARKET_COLUMNS) -> None:
@@ -128,22 +124,17 @@ def require_columns(df: DataFrame, required: Iterable[str] = REQUIRED_MARKET_COL
         raise ValueError(f"missing required columns: {', '.join(missing)}")
 
 
-def market_rows(
-    with_loc: DataFrame,
+def in_market_bounds(
     min_area: float = config.MIN_AREA_M2,
     max_area: float = config.MAX_AREA_M2,
     min_price_m2: float = config.MIN_PRICE_M2,
     max_price_m2: float = config.MAX_PRICE_M2,
-) -> DataFrame:
-    """Rows fit to serve as comparables (input already has ``locality``)."""
-    return with_loc.where(
-        F.col("locality").isNotNull()
-        & F.col("price").isNotNull()
-        & F.col("area_m2").isNotNull()
-        & F.col("price_m2").isNotNull()
-        & (F.col("price") > 0)
-        & F.col("area_m2").between(float(min_area), float(max_area))
-        & F.col("price_m2").between(float(min_price_m2), float(max_price_m2))
+) -> Column:
+    """Whether a listing has a price and an area that comparables can have."""
+    return (
+        F.coalesce(F.col("price") > 0, F.lit(False))
+        & F.coalesce(F.col("area_m2").between(float(min_area), float(max_area)), F.lit(False))
+        & F.coalesce(F.col("price_m2").between(float(min_price_m2), float(max_price_m2)), F.lit(False))
     )
 
 
@@ -183,4 +174,4 @@ def market_filter(clean: DataFrame, localities: Sequence[str] = config.DEFAULT_L
     Rejects an input lacking link, title, price, area_m2 or price_m2.
     """
     require_columns(clean)
-    return market_rows(with_locality(clean, localities))
+    return with_locality(clean.where(in_market_bounds()), localities).where("locality IS NOT NULL")

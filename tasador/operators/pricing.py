@@ -71,7 +71,7 @@ def price_model_estimates(clean: DataFrame, score_date: dt.date | None = None) -
     """
     date = F.lit(score_date) if score_date else F.lit(clean.agg(F.max("run_date")).first()[0])
     in_size = clean.where(F.col("area_m2").between(float(config.MIN_AREA_M2), float(config.MAX_AREA_M2)))
-    earlier = enrich.market_rows(in_size.where(F.col("run_date") < date).withColumn("locality", F.lit(""))).drop("locality")
+    earlier = in_size.where((F.col("run_date") < date) & enrich.in_market_bounds())
     features = feature_columns()
     vector = VectorAssembler(inputCols=list(features), outputCol="features")
     learnt = materialize(

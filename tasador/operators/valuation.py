@@ -351,18 +351,17 @@ def with_text_features(df: DataFrame) -> DataFrame:
 def prepare_market(clean: DataFrame, localities: Sequence[str] = config.DEFAULT_LOCALITIES) -> DataFrame:
     """The market of a valuation run, computed once and checkpointed.
 
-    Text is normalised in one pass and the listings with their locality are
-    written to the session's reliable checkpoint folder before rows unfit as
-    comparables are filtered out (so the filter reads stored values instead
-    of re-running the parsers): the
-    comparables pool, the subject keys and the admin medians all read it,
-    so none of them re-runs cleaning or normalisation, and a lost executor
-    recovers from the checkpoint instead of from the raw exports.
+    Listings without a plausible price and area are dropped first, the text of
+    the others is normalised in one pass, and they are written with their
+    locality to the session's reliable checkpoint folder: the comparables pool,
+    the subject keys and the admin medians all read it, so none of them re-runs
+    cleaning or normalisation, and a lost executor recovers from the checkpoint
+    instead of from the raw exports.
     """
     enrich.require_columns(clean)
-    texts = enrich.with_text_columns(clean)
+    texts = enrich.with_text_columns(clean.where(enrich.in_market_bounds()))
     with_loc = texts.withColumn("locality", enrich.locality_of(F.col("_lt"), enrich.normalized_terms(localities)))
-    return enrich.market_rows(materialize(with_loc, "market"))
+    return materialize(with_loc, "market").where("locality IS NOT NULL")
 
 
 TEXT_HELPERS = enrich.TEXT_HELPERS

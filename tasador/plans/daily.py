@@ -10,22 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasador import config
 from tasador.operators import commands, extract
 from tasador.plans import collect, digest_run, flip
 
 
-def latest_run_date(crawl_pages: DataFrame) -> str:
+def latest_run_date(crawl_pages: DataFrame) -> str | None:
     """The most recent run date with a listing page to extract, as ISO text.
 
     Crawls whose pages all failed, or whose embedded pages lack the results
-    marker, hold no listing and are passed over.
+    marker, hold no listing and are passed over. Days are tried from the latest
+    on, so only the pages of the last few are read.
     """
-    listing_pages = crawl_pages.where(
-        F.col("html").isNotNull()
-        & ((F.col("page_kind") == "results") | ((F.col("page_kind") == "embedded") & (F.instr("html", "initialResults") > 0)))
-    ).select("crawl_id").distinct()
-    dates = extract.crawl_dates(crawl_pages).join(listing_pages, "crawl_id", "left_semi")
-    return dates.agg(F.date_format(F.max("run_date"), "yyyy-MM-dd")).collect()[0][0]
+    dates = extract.crawl_dates(crawl_pages)
+    has_listings = F.col("html").isNotNull() & (
+        (F.col("page_kind") == "results") | ((F.col("page_kind") == "embedded") & F.contains("html", F.lit(config.EMBEDDED_MARKER)))
+    )
+    for day in sorted((r.run_date for r in dates.select("run_date").distinct().collect()), reverse=True):
+        crawls = dates.where(F.col("run_date") == F.lit(day))
+        pages = crawl_pages.where((F.col("fetched_at") >= F.lit(day)) & has_listings)
+        if not pages.join(crawls, "crawl_id", "left_semi").isEmpty():
+            return day.isoformat()
+    return None
 
 
 def scheduled_daily_run(

@@ -25,14 +25,15 @@ def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_listings")
 
 
-def clean_listings_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean listings of the stored raw exports, checkpointed.
+def clean_listings_of(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Clean listings of the stored raw exports, or some of their columns, checkpointed.
 
     Jobs read the clean table several times (history checks, counts,
     quantiles, the market); the reliable checkpoint computes it once and
     keeps later filters from re-running the field parsers.
     """
-    return materialize(clean.clean_listings(raw_listings(spark, data_dir)), "clean_listings")
+    rows = clean.clean_listings(raw_listings(spark, data_dir))
+    return materialize(rows.select(*columns) if columns else rows, "clean_listings")
 
 
 # Cleaning -------------------------------------------------------------------
@@ -71,32 +72,32 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match-ready forms of each clean listing's text fields."""
-    return enrich.normalize_text(clean_listings_of(spark, data_dir))
+    return enrich.normalize_text(clean_listings_of(spark, data_dir, "run_date", "link", "title", "location", "age_text", "elevator", "exterior", "view"))
 
 
 def tag_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locality of each clean listing."""
-    return enrich.tag_locality(clean_listings_of(spark, data_dir))
+    return enrich.tag_locality(clean_listings_of(spark, data_dir, "run_date", "link", "title", "location"))
 
 
 def keyword_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opportunity phrase score and phrases of each clean listing."""
-    return enrich.keyword_signals(clean_listings_of(spark, data_dir))
+    return enrich.keyword_signals(clean_listings_of(spark, data_dir, "run_date", "link", "title", "location"))
 
 
 def amenity_tristate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift, exterior and view as true, false or unknown."""
-    return enrich.amenity_tristate(clean_listings_of(spark, data_dir))
+    return enrich.amenity_tristate(clean_listings_of(spark, data_dir, "run_date", "link", "elevator", "exterior", "view"))
 
 
 def bedroom_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing's bedroom count suits its micro-zone."""
-    return enrich.bedroom_fit(clean_listings_of(spark, data_dir))
+    return enrich.bedroom_fit(clean_listings_of(spark, data_dir, "run_date", "link", "bedrooms", "title", "location"))
 
 
 def age_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Building-age suitability of each clean listing."""
-    return enrich.age_fit(clean_listings_of(spark, data_dir))
+    return enrich.age_fit(clean_listings_of(spark, data_dir, "run_date", "link", "age_text"))
 
 
 def market_filter(spark: SparkSession, data_dir: str) -> DataFrame:

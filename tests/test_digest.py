@@ -1,7 +1,6 @@
 import datetime as dt
 import random
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,15 +117,19 @@ def test_history_fifo_cap_and_idempotence(spark):
     assert [r["link"] for r in again.orderBy("position").collect()] == ["b", "c", "d", "a"]
 
 
-def test_message_numbers_equal_a_card_by_card_walk():
+def test_message_numbers_equal_a_card_by_card_walk(spark):
     rng = random.Random(5)
-    for _ in range(300):
+    headers, cards, expected = [], [], {}
+    for batch in map(str, range(300)):
         header, lengths = rng.choice([0, 3, 20, 45]), [rng.randint(1, 50) for _ in range(rng.randint(1, 30))]
-        current, number, expected = header, 1, []
-        for length in lengths:
+        current, number = header, 1
+        for rank, length in enumerate(lengths, 1):
             together = current + 2 + length if current else length
             number += together > 40 and current > 0
             current = length if together > 40 else together
-            expected.append(number)
-        batch = pd.DataFrame({"batch_id": "b", "rank": range(1, len(lengths) + 1), "header_len": header, "card_len": lengths})
-        assert digest._pack_lengths(40)(batch)["msg_no"].tolist() == expected
+            expected[batch, rank] = number
+            cards.append((batch, rank, length))
+        headers.append((batch, header))
+    found = digest.message_numbers(spark.createDataFrame(cards, "batch_id string, rank int, card_len int"),
+                                   spark.createDataFrame(headers, "batch_id string, header_len int"), 40)
+    assert {(r.batch_id, r["rank"]): r.msg_no for r in found.collect()} == expected

@@ -73,7 +73,7 @@ def test_fast_fold_equals_full_rule(spark):
     values = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 25))) for _ in range(3000)]
     values += ["  Usaquén ", "SANTA BÁRBARA", "84 m²", "Ñandú  ÇA", "é", "İstanbul", "ﬁ", "½ piso", None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
-    rows = df.select("i", "v", text.fast_path(F.col("v")).alias("fast"), text.normalize(F.col("v")).alias("n")).collect()
+    rows = text.normalize_columns(df.withColumn("fast", text.fast_path(F.col("v"))), {"n": ("v",)}).collect()
     for r in rows:
         assert r["n"] == normalize_value(r["v"]), r["v"]
     assert sum(r["fast"] for r in rows) > 2900
