@@ -222,7 +222,7 @@ def resolve_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 def outbox_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of every batch addressed to every recipient."""
     stats, _, messages = digest_run.digest_tables(clean_listings_of(spark, data_dir), _sent(spark, data_dir))
-    return digest.outbox_fanout(digest.resolve_recipients(_subscribers(spark, data_dir)), messages, stats)
+    return digest.outbox_fanout(digest.recipients_of(_subscribers(spark, data_dir)), messages, stats)
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +234,7 @@ def resend_missed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that recipients never received although their batch was committed."""
     _, _, messages = digest_run.digest_tables(clean_listings_of(spark, data_dir), _sent(spark, data_dir))
     return digest.resend_missed_messages(
-        read_table(spark, data_dir, "delivery_log"), messages, digest.resolve_recipients(_subscribers(spark, data_dir)))
+        read_table(spark, data_dir, "delivery_log"), messages, digest.recipients_of(_subscribers(spark, data_dir)))
 
 
 def criteria_audit(spark: SparkSession, data_dir: str) -> DataFrame:
