@@ -2,7 +2,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "stream_batch"
@@ -11,9 +10,8 @@ BATCH_COLUMN = "stream_batch"
 class ChangeLog:
     """Rows written per micro-batch under ``<path>/stream_batch=<id>``.
 
-    Writing a batch id again replaces that batch's rows (a retried batch is
-    idempotent); reading can stop before a batch id, so a batch sees only
-    what earlier batches committed.
+    Writing a batch id again replaces that batch's rows, so a retried batch
+    changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -24,14 +22,11 @@ class ChangeLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         full = StructType(self.schema.fields + [StructField(BATCH_COLUMN, LongType())])
         try:
-            df = self.spark.read.schema(full).parquet(self.path)
+            return self.spark.read.schema(full).parquet(self.path)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-            df = self.spark.createDataFrame([], full)
-        if before is not None:
-            df = df.where(F.col(BATCH_COLUMN) < before)
-        return df
+            return self.spark.createDataFrame([], full)

@@ -26,9 +26,9 @@ REPLIES = StructType([
 ])
 
 
-def _run(stream_df: DataFrame, handler, checkpoint: str, max_files: int | None, trigger_once: bool = True):
-    writer = stream_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
+def _run(stream_df: DataFrame, handler, checkpoint: str, mode: str = "append"):
+    writer = stream_df.writeStream.foreachBatch(handler).outputMode(mode).option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -63,7 +63,7 @@ def stream_clean_listings(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         log.write(clean.clean_listings(batch), batch_id)
 
-    _run(_file_stream(spark, source, schemas.RAW_LISTINGS, max_files), upsert, checkpoint, max_files)
+    _run(_file_stream(spark, source, schemas.RAW_LISTINGS, max_files), upsert, checkpoint)
     return clean_table(spark, table)
 
 
@@ -77,21 +77,20 @@ def stream_new_listings(
 ) -> DataFrame:
     """Emit each listing link once, when it first arrives, committing it to history.
 
-    A micro-batch keeps, per link, its first-loaded row, drops links that
-    earlier batches already emitted, and writes the rest to the emitted
-    table, which is the history later batches check. A retried batch sees
-    only earlier batches' history and rewrites its own folder, so no link is
-    emitted twice.
+    The history is the stream's own state, kept by link in the checkpoint: the
+    first-loaded row, and when the link first arrived. A micro-batch emits the
+    links that arrived with it, so it looks up its own links only, however many
+    came before. A retried batch starts from the state before it and rewrites
+    its own folder, so no link is emitted twice.
     """
     log = ChangeLog(spark, table, NEW_LISTINGS)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        typed = clean.typed_listing(batch)
-        first = clean.dedup_first(typed, ("link",), "ingest_seq").select(*NEW_LISTING_COLUMNS)
-        seen = log.read(before=batch_id).select("link")
-        log.write(first.join(seen, "link", "left_anti"), batch_id)
-
-    _run(_file_stream(spark, source, schemas.RAW_LISTINGS, max_files), emit, checkpoint, max_files)
+    # Within a micro-batch the current time stands still, also when the batch is retried.
+    now = F.current_timestamp()
+    typed = clean.typed_listing(_file_stream(spark, source, schemas.RAW_LISTINGS, max_files)).withColumn("now", now)
+    links = typed.groupBy("link").agg(
+        F.min(F.struct("ingest_seq", *(c for c in NEW_LISTING_COLUMNS if c not in ("link", "ingest_seq")))).alias("first"), F.min("now").alias("arrived"))
+    new = links.where(F.col("arrived") == now).select("link", "first.*").select(*NEW_LISTING_COLUMNS)
+    _run(new, log.write, checkpoint, "update")
     return emitted_links(spark, table)
 
 
@@ -111,23 +110,22 @@ def subscription_bot_stream(
 ) -> DataFrame:
     """Answer bot commands and keep the subscriber table from an update stream.
 
-    Per micro-batch: decode the updates, drop update ids already answered by
-    earlier batches, append one reply per new decoded update, and log each
-    chat's latest start or stop. The subscriber table is the chats whose
-    latest logged command by update id is start, so redeliveries, replays,
-    arrival order and restarts do not change it.
+    The stream's state holds the update ids that have arrived, so redelivered
+    and replayed updates go no further. Per micro-batch, one reply per decoded
+    update and each chat's latest start or stop are logged. The subscriber table
+    is the chats whose latest logged command by update id is start, so arrival
+    order and restarts do not change it.
     """
     state_log = ChangeLog(spark, f"{table}/state", CHAT_STATE)
     reply_log = ChangeLog(spark, f"{table}/replies", REPLIES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = commands.decode_commands(batch)
-        answered = reply_log.read(before=batch_id).select("update_id")
-        fresh = decoded.join(answered, "update_id", "left_anti")
-        reply_log.write(commands.command_replies(fresh), batch_id)
+        reply_log.write(commands.command_replies(decoded), batch_id)
         decisive = decoded.where(F.col("command").isin("start", "stop"))
         latest = decisive.groupBy("chat_id").agg(F.max(F.struct("update_id", "command")).alias("_l"))
         state_log.write(latest.select("chat_id", "_l.update_id", "_l.command"), batch_id)
 
-    _run(_file_stream(spark, source, schemas.CHAT_UPDATES, max_files), handle, checkpoint, max_files)
+    updates = _file_stream(spark, source, schemas.CHAT_UPDATES, max_files).dropDuplicates(["update_id"])
+    _run(updates, handle, checkpoint)
     return subscriber_table(spark, table)

@@ -47,6 +47,19 @@ def test_stream_new_listings_emits_each_link_once(spark, data_root, scratch_dir)
     assert _rows(out, ["link", "ingest_seq"]) == _rows(expected, ["link", "ingest_seq"])
 
 
+def test_new_listings_across_a_restart(spark, scratch_dir):
+    source, ckpt, table = (os.path.join(scratch_dir, name) for name in ("source", "ckpt", "table"))
+    load = lambda rows: spark.createDataFrame(rows, "link string, ingest_seq long").select(*(
+        F.col(f.name) if f.name in ("link", "ingest_seq") else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RAW_LISTINGS.fields)
+    ).coalesce(1).write.mode("append").parquet(source)
+    run = lambda: _rows(streams.stream_new_listings(spark, source, ckpt, table), ["link", "ingest_seq"])
+    load([("a", 2), ("a", 1), ("b", 3)])
+    assert run() == [("a", 1), ("b", 3)]
+    load([("a", 4), ("c", 6), ("c", 5), ("b", 3)])
+    load([("c", 7), ("d", 8), (" d", 9)])
+    assert run() == run() == [(" d", 9), ("a", 1), ("b", 3), ("c", 5), ("d", 8)]
+
+
 def test_bot_stream_matches_batch_state(spark, data_root, scratch_dir):
     updates = read_table(spark, os.path.join(data_root, "odd"), "chat_updates")
     source = os.path.join(scratch_dir, "source")
