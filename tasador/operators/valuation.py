@@ -20,7 +20,6 @@ This needs one row per (run_date, link), which clean listings guarantee.
 """
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,37 +31,12 @@ from tasador.operators import enrich
 from tasador.sources.tables import materialize
 
 MARKET_KEYS = ("run_date", "locality")
-# Log-area bins per band width: more bins spread a hot market wider at the
-# cost of exploding each subject key over more bins.
-BINS_PER_BAND = 8
+# Size parameter of the price sketches: their ranks are off by about 0.4%.
+SKETCH_SIZE = 800
 # Price slices per doubling of the price, level by level; each count divides the next.
 SLICES_PER_OCTAVE = (4, 128)
 
 
-def _band_bins(area: Column, lo: float, hi: float, width: float) -> Column:
-    first = F.floor(F.log(area * lo) / width) - 1
-    last = F.floor(F.log(area * hi) / width) + 1
-    return F.explode(F.sequence(first, last))
-
-
-def _band_pairs(subjects: DataFrame, pool: DataFrame, band=config.AREA_BAND) -> DataFrame:
-    """Pairs of subject key and pool value whose area lies in the subject's band."""
-    lo, hi = band
-    width = math.log(hi / lo) / BINS_PER_BAND
-    subj = subjects.select(*MARKET_KEYS, F.col("area_m2").alias("a_area"), _band_bins(F.col("area_m2"), lo, hi, width).alias("_bin"))
-    pool = pool.withColumn("_bin", F.floor(F.log(F.col("b_area")) / width))
-    # Both sides are small next to the pairs they produce, so adaptive
-    # execution would merge them into very few partitions; pin the join to
-    # the session's shuffle width instead (co-partitioned, one exchange each).
-    width_parts = int(subjects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    join_keys = [*MARKET_KEYS, "_bin"]
-    subj = subj.repartition(width_parts, *join_keys)
-    pool = pool.repartition(width_parts, *join_keys)
-    return subj.join(pool, join_keys).where(
-        (F.col("b_area") >= F.col("a_area") * lo) & (F.col("b_area") <= F.col("a_area") * hi)
-    )
-
-
 def _middle_slices(bands: DataFrame, pool: DataFrame, band) -> DataFrame:
     """The price slices that hold the middle ranks of each band.
 
@@ -181,27 +155,61 @@ def comparables(market: DataFrame) -> DataFrame:
     )
 
 
-def comparables_approx(market: DataFrame, accuracy: int = 10000, band=config.AREA_BAND) -> DataFrame:
+def _area_ranges(areas: DataFrame, band) -> DataFrame:
+    """For each area the places, among its market's distinct areas in order, where its band starts and where it has ended.
+
+    ``areas`` has each area's ``place``, from 0.
+    """
+    lo, hi = band
+    marks = F.explode(F.array(
+        F.struct((F.col("area_m2") * lo).alias("at"), F.lit(-1).alias("side")),
+        F.struct(F.col("area_m2").alias("at"), F.lit(0).alias("side")),
+        F.struct((F.col("area_m2") * hi).alias("at"), F.lit(1).alias("side")),
+    ))
+    marked = areas.withColumn("mark", marks).select(*MARKET_KEYS, "area_m2", "place", "mark.*")
+    # Areas up to here: those below a lower bound, and those up to an upper one.
+    upto = Window.partitionBy(*MARKET_KEYS).orderBy("at", "side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = marked.withColumn("end", F.count_if(F.col("side") == 0).over(upto)).where("side <> 0")
+    return counted.groupBy(*MARKET_KEYS, "area_m2").agg(F.min("end").alias("first"), F.max("end").alias("end"))
+
+
+def comparables_approx(market: DataFrame, sketch_size: int = SKETCH_SIZE, band=config.AREA_BAND) -> DataFrame:
     """Comparables with an approximate median, in bounded memory per key.
 
-    The median of a listing's band (itself included) is taken with
-    ``percentile_approx``, a mergeable sketch, so even a huge band costs a
-    fixed amount of memory per key. Dropping one value from a band moves
-    ranks by at most one, which the rank tolerance allows. Bands of at most
-    three values (two comparables) are resolved exactly from their min,
+    Each distinct area has a mergeable sketch of its prices, and so has each
+    interval of 2, 4, 8 ... neighbouring areas. A band is put together from a
+    few such intervals, so no area is paired with market rows. Dropping the
+    listing's own value from its band moves ranks by at most one. Bands of at
+    most three values (two comparables) are resolved exactly from their min,
     middle and max.
     """
     m = market.select("run_date", "link", "locality", "area_m2", "price_m2")
-    pool = m.select(*MARKET_KEYS, F.col("area_m2").alias("b_area"), "price_m2")
-    keys = m.select(*MARKET_KEYS, "area_m2").distinct()
-    pairs = _band_pairs(keys, pool, band)
-    stats = pairs.groupBy(*MARKET_KEYS, F.col("a_area").alias("area_m2")).agg(
-        F.count(F.lit(1)).alias("m"),
-        F.min("price_m2").alias("s_min"),
-        F.max("price_m2").alias("s_max"),
-        F.percentile_approx("price_m2", 0.5, accuracy).alias("s_mid"),
-    )
-    j = m.join(stats, [*MARKET_KEYS, "area_m2"], "left")
+    prices = F.col("price_m2").cast("double")
+    by_area = materialize(m.groupBy(*MARKET_KEYS, "area_m2").agg(
+        F.count("*").alias("m"), F.min(prices).alias("s_min"), F.max(prices).alias("s_max"),
+        F.kll_sketch_agg_double(prices, sketch_size).alias("sketch"),
+    ).withColumns({
+        "place": F.row_number().over(Window.partitionBy(*MARKET_KEYS).orderBy("area_m2")) - 1,
+        "n_areas": F.count("*").over(Window.partitionBy(*MARKET_KEYS)),
+    }), "areas")
+
+    def merged(parts: DataFrame, *keys: str) -> DataFrame:
+        return parts.groupBy(*MARKET_KEYS, *keys).agg(
+            F.sum("m").alias("m"), F.min("s_min").alias("s_min"), F.max("s_max").alias("s_max"),
+            F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+
+    ranges = _area_ranges(by_area.select(*MARKET_KEYS, "area_m2", "place"), band)
+    # On each level, the intervals that stick out on either side of those that the next level covers.
+    levels = lambda n_areas: F.explode(F.sequence(F.lit(0), F.ceil(F.log2(F.col(n_areas))).cast("int"))).alias("level")
+    size = F.pow(F.lit(2.0), F.col("level"))
+    cover = ranges.select(*MARKET_KEYS, "area_m2", "first", "end", levels("end")).select(
+        "*", F.ceil(F.col("first") / size).alias("from"), F.floor(F.col("end") / size).alias("to")).where(F.col("from") < F.col("to"))
+    cover = cover.select(*MARKET_KEYS, "area_m2", "level", F.explode(F.array_compact(F.array(
+        F.when(F.col("from") % 2 == 1, F.col("from")), F.when(F.col("to") % 2 == 1, F.col("to") - 1)))).alias("interval"))
+    used = by_area.select("*", levels("n_areas")).withColumn("interval", F.floor(F.col("place") / size)).join(
+        cover.select(*MARKET_KEYS, "level", "interval").distinct(), [*MARKET_KEYS, "level", "interval"], "left_semi")
+    stats = merged(cover.join(merged(used, "level", "interval"), [*MARKET_KEYS, "level", "interval"]), "area_m2")
+    j = m.join(stats.withColumn("s_mid", F.kll_sketch_get_quantile_double("sketch", F.lit(0.5))).drop("sketch"), [*MARKET_KEYS, "area_m2"], "left")
     own, k = F.col("price_m2"), F.col("m") - 1
     lo, mid, hi = F.col("s_min"), F.col("s_mid"), F.col("s_max")
     # Two comparables: the band's three values minus the listing's own.

@@ -120,6 +120,24 @@ def test_comparables_equal_brute_force_with_ties(spark, seed):
         assert approx[key]["comp_count"] == count
 
 
+@pytest.mark.parametrize(("n", "areas"), [(6000, 700), (3000, 4)])
+def test_approximate_medians_are_close_in_rank(spark, n, areas):
+    rng = random.Random(n)
+    rows = [("suba", i, 25 + rng.randrange(areas) * 180 / areas, rng.lognormvariate(15, 0.4)) for i in range(n)]
+    rows += [("usaquen", i, area, price) for i, (area, price) in enumerate([(30.0, 5.0), (33.0, 9.0), (35.0, 7.0), (90.0, 1.0), (100.0, 2.0), (200.0, 3.0)])]
+    df = spark.createDataFrame(rows, "locality string, link long, area_m2 double, price_m2 double").withColumn("run_date", F.lit("2026-01-01").cast("date"))
+    found = valuation.comparables_approx(df).collect()
+    assert len(found) == len(rows)
+    for r in rng.sample(found, 300) + [r for r in found if r.locality == "usaquen"]:
+        others = sorted(p for loc, link, area, p in rows if loc == r.locality and link != r.link and r.area_m2 * 0.7 <= area <= r.area_m2 * 1.3)
+        k = len(others)
+        assert r.comp_count == k
+        if k <= 2:
+            assert r.comp_median_m2 == (sum(others) / k if k else None)
+        else:
+            assert others[max(1, int(0.49 * k)) - 1] <= r.comp_median_m2 <= others[min(k, -int(-0.51 * k // 1) + 1) - 1]
+
+
 def test_confidence_tiers(spark):
     df = spark.createDataFrame([(k,) for k in (0, 1, 4, 5, 9, 10, 30)], "k long")
     got = [r[0] for r in df.select(valuation.confidence_column(F.col("k"))).collect()]
