@@ -1,7 +1,9 @@
+import hashlib
 import os
 from pathlib import Path
 
 import duckdb
+import pytest
 import tasador.llm
 from tasador.llm.line_dedup import deduplicate_lines, drop_recurring_lines, line_dedup_digest
 
@@ -18,6 +20,25 @@ def test_equals_its_sql_statement(spark, data_root):
     assert sum(row[2] for row in found) > 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_equals_a_walk_over_all_lines(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    texts = {r.doc_id: (r.text or "").split("\n") for r in spark.read.parquet(f"{path}/documents.parquet").collect()}
+    key = lambda line: "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\v\f\r"))
+    holders = {}
+    for doc, lines in texts.items():
+        for line in set(map(key, lines)):
+            if len(line) >= 20:
+                holders.setdefault(line, set()).add(doc)
+    last = {line: max(docs) for line, docs in holders.items() if len(docs) >= 3}
+    expected = {}
+    for doc, lines in texts.items():
+        kept = [line for line in lines if last.get(key(line), doc) == doc]
+        expected[doc] = (len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest())
+    found = line_dedup_digest(spark, path).collect()
+    assert {r.doc_id: (r.n_lines, r.n_dropped, r.kept_sha256) for r in found} == expected
+
+
 def test_keeps_only_the_largest_document_s_lines(spark):
     docs = spark.createDataFrame(
         [(1, f"{LONG}\nfirst\n\t{LONG.upper()} ", "x"), (2, f"{LONG}\r\nsecond", "y"), (3, f"third\n{LONG}\n{LONG}\n", "z"),
