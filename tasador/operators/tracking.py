@@ -1,13 +1,17 @@
-"""Follow listings over the run dates: price steps, and what became of past candidates.
+"""Follow listings and their markets over the run dates: price steps, time on the market, what became of past candidates.
 
 A link has one clean listing a day at most, so its whole story is short
 however many listings there are.
 """
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasador.functions.quantiles import exact_quantiles
+
 
 def price_drop_history(clean: DataFrame) -> DataFrame:
     """Each link's successive prices, the cut at each step and how many cuts came in a row.
@@ -45,3 +49,37 @@ def flip_backtest(clean: DataFrame, candidates: DataFrame) -> DataFrame:
     return alerts.join(since, "link").join(sources, "source", "left").select(
         "link", "alert_date", "source", "score", "discount", "price", "last_seen", F.date_diff("last_seen", "alert_date").alias("days_listed"),
         "last_price", change.alias("price_change"), F.coalesce(F.col("last_collected") > F.col("last_seen"), F.lit(False)).alias("left_market"))
+
+
+def time_on_market(clean: DataFrame) -> DataFrame:
+    """Share of flats still listed after so many days, per ``locality`` of the listings (Kaplan-Meier).
+
+    Flats still listed count as long as they are known to be, so they don't
+    bias the estimate. A link's source and locality are those of its first run
+    date. Links that their source's first run date already had are left out, as
+    their start is unknown, and so are links without a locality.
+    """
+    links = clean.groupBy("link").agg(
+        F.min("run_date").alias("first"), F.max("run_date").alias("last"), F.min_by(F.struct("source", "locality"), "run_date").alias("as_first"))
+    sources = clean.groupBy("source").agg(F.min("run_date").alias("source_first"), F.max("run_date").alias("source_last"))
+    known = links.select("first", "last", "as_first.*").join(sources, "source").where("locality IS NOT NULL AND first > source_first")
+    by_days = known.groupBy("locality", F.date_diff("last", "first").alias("days")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("source_last") > F.col("last")).alias("departed"))
+    order = Window.partitionBy("locality").orderBy("days")
+    at_risk = F.sum("n").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    left = by_days.withColumn("at_risk", at_risk).where("departed > 0").withColumn("stayed", 1 - F.col("departed") / F.col("at_risk"))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return left.select("locality", "days", "at_risk", "departed", F.product("stayed").over(so_far).alias("survival"))
+
+
+def locality_daily_summary(days: DataFrame, market: DataFrame, candidates: DataFrame, localities: Sequence[str]) -> DataFrame:
+    """Market size, quartiles of the price per m² and number of flip candidates, for each of ``days`` and ``localities``.
+
+    Days on which a locality has no market are listed too, so that trends show the gap.
+    """
+    keys = ["run_date", "locality"]
+    every = days.select("run_date").distinct().withColumn("locality", F.explode(F.array(*map(F.lit, localities))))
+    quartiles = exact_quantiles(market, keys, "price_m2", {"p25_m2": 0.25, "median_m2": 0.5, "p75_m2": 0.75}, "market_size")
+    counts = candidates.groupBy(*keys).agg(F.count("*").alias("candidate_count"))
+    return every.join(quartiles, keys, "left").join(counts, keys, "left").fillna(0, ["market_size", "candidate_count"]).select(
+        *keys, "market_size", "p25_m2", "median_m2", "p75_m2", "candidate_count")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tasador import schemas
+from tasador import config, schemas
 from tasador.operators import clean, commands, crawl_reports, digest, enrich, extract, pricing, tracking, valuation
 from tasador.plans import collect, cycle, daily, digest_run, flip
 from tasador.sources import files, state
@@ -166,6 +166,19 @@ def flip_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.flip_backtest(clean_rows, materialize(valuation.flip_opportunities(clean_rows), "candidates"))
 
 
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long flats stay listed, per locality."""
+    clean_rows = clean_listings_of(spark, data_dir, "run_date", "link", "source", "location", "title")
+    return tracking.time_on_market(materialize(enrich.with_locality(clean_rows), "localities"))
+
+
+def locality_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market size, price quartiles and flip candidates of each day and locality."""
+    clean_rows = clean_listings_of(spark, data_dir)
+    return tracking.locality_daily_summary(
+        clean_rows, materialize(enrich.market_filter(clean_rows), "market"), valuation.flip_opportunities(clean_rows), config.DEFAULT_LOCALITIES)
+
+
 def price_model_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated prices of the latest run date's listings, learnt from earlier days."""
     return pricing.price_model_estimates(clean_listings_of(spark, data_dir))
