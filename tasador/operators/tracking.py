@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador.functions.quantiles import exact_quantiles
+from tasador.sources.tables import materialize
+
+#: Thresholds that a sweep compares.
+SWEPT_DISCOUNTS, SWEPT_SCORES = (0.08, 0.12, 0.16, 0.20), (50, 60, 70, 80)
 
 
 def price_drop_history(clean: DataFrame) -> DataFrame:
@@ -31,26 +35,49 @@ def price_drop_history(clean: DataFrame) -> DataFrame:
         (F.row_number().over(in_run) - 1).alias("falls"))
 
 
-def flip_backtest(clean: DataFrame, candidates: DataFrame) -> DataFrame:
+def flip_backtest(clean: DataFrame, candidates: DataFrame, *groups: str) -> DataFrame:
     """What became of every link that was ever a candidate, from the day it first was.
 
+    With ``groups``, columns of ``candidates``, each group is followed on its own.
     ``left_market`` tells that its source was collected again after the link was
     last seen; a source that wasn't proves nothing.
     """
     as_alerted = F.min_by(F.struct("source", "score", "discount", "price"), "run_date").alias("alerted")
-    alerts = candidates.groupBy("link").agg(F.min("run_date").alias("alert_date"), as_alerted)
-    alerts = alerts.select("link", "alert_date", "alerted.*")
-    sightings = clean.select("link", "run_date", F.col("price").alias("day_price")).join(alerts.select("link", "alert_date"), "link")
-    since = sightings.where("run_date >= alert_date").groupBy("link").agg(
+    keys = [*groups, "link"]
+    alerts = candidates.groupBy(*keys).agg(F.min("run_date").alias("alert_date"), as_alerted)
+    alerts = alerts.select(*keys, "alert_date", "alerted.*")
+    sightings = clean.select("link", "run_date", F.col("price").alias("day_price")).join(alerts.select(*keys, "alert_date"), "link")
+    since = sightings.where("run_date >= alert_date").groupBy(*keys).agg(
         F.max("run_date").alias("last_seen"),
         F.max_by("day_price", F.when(F.col("day_price").isNotNull(), F.col("run_date"))).alias("last_price"))
     sources = clean.groupBy("source").agg(F.max("run_date").alias("last_collected"))
     change = F.try_divide(F.col("last_price").cast("double"), F.col("price").cast("double")) - 1
-    return alerts.join(since, "link").join(sources, "source", "left").select(
-        "link", "alert_date", "source", "score", "discount", "price", "last_seen", F.date_diff("last_seen", "alert_date").alias("days_listed"),
+    return alerts.join(since, keys).join(sources, "source", "left").select(
+        *keys, "alert_date", "source", "score", "discount", "price", "last_seen", F.date_diff("last_seen", "alert_date").alias("days_listed"),
         "last_price", change.alias("price_change"), F.coalesce(F.col("last_collected") > F.col("last_seen"), F.lit(False)).alias("left_market"))
 
 
+def flip_threshold_sweep(
+    clean: DataFrame, candidates: DataFrame, min_discounts: Sequence[float] = SWEPT_DISCOUNTS, min_scores: Sequence[int] = SWEPT_SCORES
+) -> DataFrame:
+    """How many flats each pair of thresholds would have alerted, and how these fared.
+
+    ``candidates`` are those of the lowest thresholds. ``median_days`` is how
+    long the flats that left the market had stayed listed.
+    """
+    keys = ["min_discount", "min_score"]
+    pairs = F.explode(F.array(*(F.struct(F.lit(float(d)).alias("min_discount"), F.lit(s).alias("min_score")) for d in min_discounts for s in min_scores)))
+    passing = candidates.withColumn("pair", pairs).select("*", "pair.*").where("discount >= min_discount AND score >= min_score")
+    fates = materialize(flip_backtest(clean, passing, *keys).select(*keys, "left_market", "days_listed", "price_change"), "fates")
+    counts = fates.groupBy(*keys).agg(
+        F.count("*").alias("candidates"), F.count_if("left_market").alias("departed"), F.count_if(F.col("price_change") < 0).alias("price_cuts"))
+    days = exact_quantiles(fates.where("left_market"), keys, "days_listed", {"median_days": 0.5}).drop("n")
+    every = clean.sparkSession.range(1).select(pairs.alias("pair")).select("pair.*")
+    return every.join(counts, keys, "left").join(days, keys, "left").fillna(0, ["candidates", "departed", "price_cuts"]).select(
+        *keys, "candidates", "departed", F.try_divide("departed", "candidates").alias("departed_share"),
+        F.col("median_days").cast("double"), "price_cuts")
+
+
 def time_on_market(clean: DataFrame) -> DataFrame:
     """Share of flats still listed after so many days, per ``locality`` of the listings (Kaplan-Meier).
 

@@ -166,6 +166,13 @@ def flip_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.flip_backtest(clean_rows, materialize(valuation.flip_opportunities(clean_rows), "candidates"))
 
 
+def flip_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flats other alert thresholds would have found, and how these fared."""
+    clean_rows = clean_listings_of(spark, data_dir)
+    loosest = {"min_discount": min(tracking.SWEPT_DISCOUNTS), "min_score": min(tracking.SWEPT_SCORES)}
+    return tracking.flip_threshold_sweep(clean_rows, materialize(valuation.flip_opportunities(clean_rows, **loosest), "candidates"))
+
+
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long flats stay listed, per locality."""
     clean_rows = clean_listings_of(spark, data_dir, "run_date", "link", "source", "location", "title")
