@@ -133,3 +133,12 @@ def test_message_numbers_equal_a_card_by_card_walk(spark):
     found = digest.message_numbers(spark.createDataFrame(cards, "batch_id string, rank int, card_len int"),
                                    spark.createDataFrame(headers, "batch_id string, header_len int"), 40)
     assert {(r.batch_id, r["rank"]): r.msg_no for r in found.collect()} == expected
+
+
+def test_fanout_deals_the_messages_to_many_tasks(spark):
+    messages = spark.range(1, 1001, 1, 1).select(F.lit("2026-01-01").alias("batch_id"), F.col("id").alias("msg_no"), F.repeat(F.lit("t"), F.lit(500)).alias("text"))
+    stats = spark.createDataFrame([("2026-01-01", 1000), ("2026-01-02", 0)], "batch_id string, fresh_count long")
+    recipients = spark.createDataFrame([("5",), ("6",)], "chat_id string")
+    out = digest.outbox_fanout(recipients, messages, stats)
+    tasks = out.groupBy(F.spark_partition_id()).agg(F.countDistinct("batch_id", "msg_no").alias("n"), F.count("*").alias("rows")).collect()
+    assert sum(r.rows for r in tasks) == 2002 and max(r.n for r in tasks) <= 2 * digest.TASK_MESSAGES
