@@ -10,6 +10,7 @@ from tasador import schemas
 from tasador.functions.format import money_text, number_text
 from tasador.operators import extract, history
 from tasador.plans import collect, digest_run, flip, jobs
+from tasador.sources import files
 
 
 def test_flip_run_drops_candidates_that_vanished(spark, scratch_dir):
@@ -35,6 +36,17 @@ def test_digest_run_sends_either_messages_or_the_notice(spark, scratch_dir):
     assert "No hay propiedades nuevas" in second[0].text
 
 
+def test_outbox_rows_are_written_without_a_sort_by_day(spark, scratch_dir):
+    name, texts = "spark.sql.maxConcurrentOutputFileWriters", [(f"2026-01-{day:02d}", f"t{day}") for day in range(1, 12)]
+    before = spark.conf.get(name)
+    rows = spark.createDataFrame(texts * 2, "batch_id string, text string").coalesce(1)
+    for _ in range(2):
+        files.replace_grouped_days(rows, f"{scratch_dir}/outbox", "batch_id")
+    stored = spark.read.schema("text string, batch_id string").parquet(f"{scratch_dir}/outbox")
+    assert sorted((r.batch_id, r.text) for r in stored.collect()) == sorted(texts * 2)
+    assert spark.conf.get(name) == before
+
+
 def test_csv_sink_returns_only_its_own_days(spark, data_root):
     jobs.sink_listings_csv(spark, f"{data_root}/odd").count()
     found = jobs.sink_listings_csv(spark, f"{data_root}/sf0.001")
