@@ -153,3 +153,12 @@ def test_admin_median_includes_self_and_skips_unknown(spark):
     assert got["https://example.com/a1"]["admin_low"] is True
     assert got["https://example.com/a3"]["admin_low"] is False
     assert got["https://example.com/a4"]["admin_low"] is None
+
+
+def test_slices_of_larger_markets_are_counted_in_more_tasks(spark, monkeypatch):
+    market = valuation.prepare_market(six_listing_market(spark))
+    monkeypatch.setattr(valuation, "TASK_ROWS", 1)
+    bands = valuation.comparable_bands(market)
+    sorts = bands._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression")
+    assert sorts >= 2 * len(valuation.SLICES_PER_OCTAVE)
+    assert {r.m for r in bands.collect()} == {6}
