@@ -6,7 +6,7 @@ from pyspark.sql import Window
 
 from tasador import schemas
 from tasador.operators import clean, commands
-from tasador.plans import collect, flip
+from tasador.plans import collect, digest_run, flip, jobs
 from tasador.sources import files
 from tasador.sources.tables import read_table
 from tasador.streaming import jobs as streams
@@ -115,3 +115,19 @@ def test_listing_table_merge_is_idempotent(spark, data_root, scratch_dir):
     expected = collect.merged_listings(clean_rows)
     cols = ["link", "first_run_date", "ingest_seq"]
     assert _rows(out, cols) == _rows(expected, cols)
+
+
+def test_long_csv_exports_are_split_into_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 2)
+    rows = spark.range(5).select(F.lit("2026-01-01").cast("date").alias("run_date"), F.concat(F.lit("line\nbreak "), "id").alias("title"))
+    files.write_listings_csv(rows.coalesce(1), f"{scratch_dir}/csv")
+    back = files.read_listings_csv(spark, f"{scratch_dir}/csv", rows.schema)
+    assert len(files.glob_paths(spark, f"{scratch_dir}/csv/*/*.csv")) == 3
+    assert _rows(back, ["title"]) == _rows(rows, ["title"])
+
+
+def test_some_clean_columns_read_only_their_raw_columns(spark, data_root):
+    assert clean.raw_columns_for(["link", "price_m2", "bedrooms"]) == ["run_date", "link", "ingest_seq", "price", "area", "bedrooms"]
+    folder, columns = f"{data_root}/odd", [*digest_run.CARD_COLUMNS]
+    assert sorted(map(str, jobs.clean_listings_of(spark, folder, *columns).collect())) == sorted(
+        map(str, jobs.clean_listings(spark, folder).select(*columns).collect()))
