@@ -142,3 +142,12 @@ def test_fanout_deals_the_messages_to_many_tasks(spark):
     out = digest.outbox_fanout(recipients, messages, stats)
     tasks = out.groupBy(F.spark_partition_id()).agg(F.countDistinct("batch_id", "msg_no").alias("n"), F.count("*").alias("rows")).collect()
     assert sum(r.rows for r in tasks) == 2002 and max(r.n for r in tasks) <= 2 * digest.TASK_MESSAGES
+
+
+def test_fanout_deals_recipients_if_messages_are_few(spark, monkeypatch):
+    monkeypatch.setattr(digest, "TASK_ROWS", 100)
+    messages = spark.createDataFrame([("2026-01-01", 1, "m")], "batch_id string, msg_no int, text string")
+    stats = spark.createDataFrame([("2026-01-01", 1)], "batch_id string, fresh_count long")
+    out = digest.outbox_fanout(spark.range(1000).select(F.col("id").cast("string").alias("chat_id")), messages, stats)
+    tasks = out.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 1000 and max(r["count"] for r in tasks) <= 200
