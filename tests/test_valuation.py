@@ -1,10 +1,12 @@
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tasador import schemas
+from tasador.functions.quantiles import nth_in_ranges
 from tasador.operators import enrich, valuation
 from tests.fixtures import listing, six_listing_market
 
@@ -162,3 +164,39 @@ def test_slices_of_larger_markets_are_counted_in_more_tasks(spark, monkeypatch):
     sorts = bands._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression")
     assert sorts >= 2 * len(valuation.SLICES_PER_OCTAVE)
     assert {r.m for r in bands.collect()} == {6}
+
+
+def test_markets_cut_into_price_slices_have_the_same_comparables(spark, monkeypatch):
+    rnd = random.Random(4)
+    rows = [("suba", i, rnd.choice([30.0, 42.5, 50.0, 60.5, 71.0, 90.0, 200.0]), float(rnd.choice([2_000_000, 2_000_001, 5_000_000, rnd.randrange(2_000_000, 30_000_000)])))
+            for i in range(400)]
+    market = spark.createDataFrame(rows, "locality string, link long, area_m2 double, price_m2 double").withColumn("run_date", F.lit("2026-01-01").cast("date"))
+    whole = sorted(valuation.comparables(market).collect())
+    assert market.count() == len(whole)
+    for task_rows in (100, 1):
+        monkeypatch.setattr(valuation, "TASK_ROWS", task_rows)
+        assert sorted(valuation.comparables(market).collect()) == whole
+
+
+def test_bands_are_found_without_dividing_markets_that_suit_a_task(spark):
+    rows = [("suba", i, 30.0 + i, 2_000_000.0 + 1000 * i * i) for i in range(100)]
+    market = spark.createDataFrame(rows, "locality string, link long, area_m2 double, price_m2 double").withColumn("run_date", F.lit("2026-01-01").cast("date"))
+    assert valuation._with_slices(market).select("_slice").distinct().count() == 1
+
+
+def test_nth_in_ranges_equals_sorting_each_range():
+    rng = np.random.default_rng(5)
+    for n in (1, 2, 37, 300):
+        values = rng.integers(0, 50, n).astype(float)
+        start = rng.integers(0, n, 200)
+        end = start + 1 + rng.integers(0, n - start)
+        nth = rng.integers(0, end - start)
+        assert nth_in_ranges(values, start, end, nth).tolist() == [sorted(values[a:b])[k] for a, b, k in zip(start, end, nth)]
+
+
+def test_approximate_medians_shuffle_about_as_much_as_the_market(spark):
+    rows = [("suba", i, 25 + i / 10, 2_000_000.0 + i) for i in range(2000)]
+    market = spark.createDataFrame(rows, "locality string, link long, area_m2 double, price_m2 double").withColumn("run_date", F.lit("2026-01-01").cast("date"))
+    plan = valuation.comparables_approx(market)._jdf.queryExecution().optimizedPlan().toString()
+    # Neither sketches of areas nor pairs of areas and their neighbours.
+    assert "sketch" not in plan and "explode" not in plan
