@@ -11,6 +11,7 @@ from tasador.functions.format import money_text, number_text
 from tasador.operators import extract, history
 from tasador.plans import collect, digest_run, flip, jobs
 from tasador.sources import files
+from tasador.sources.tables import materialize
 
 
 def test_flip_run_drops_candidates_that_vanished(spark, scratch_dir):
@@ -94,3 +95,10 @@ def test_huge_numbers(spark):
         money_text(F.lit(1e20)), money_text(F.lit(9007199254740993)), number_text(F.lit(1e20)), extract.general_number(F.lit(1.2e6)),
         money_text(F.lit(-1234.9)), money_text(F.lit(0.5))).first()
     assert tuple(row) == ("$100.000.000.000.000.000.000", "$9.007.199.254.740.993", "100000000000000000000", "1.2e+06", "$-1.234", "$0")
+
+
+def test_a_table_split_by_day_has_one_file_for_each_small_day(spark):
+    rows = spark.range(0, 400, numPartitions=8).selectExpr("id", "date_add(date'2026-05-01', cast(id % 5 as int)) AS run_date")
+    stored = materialize(rows, "days", "run_date")
+    assert stored.count() == 400
+    assert len(stored.inputFiles()) == 5
